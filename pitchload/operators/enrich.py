@@ -105,9 +105,8 @@ def match_day_offsets(df: DataFrame, dims: Dimensions) -> DataFrame:
     """Inner-join the calendar on session_date (unknown dates drop the row) and add the
     team's days before and after the nearest match."""
     joined = df.join(dims.calendar, on="session_date", how="inner")
-    return joined.withColumns(offset_columns(dims.calendar_teams, F.col("team_id"))).drop(
-        *[c for c in dims.calendar.columns if c != "session_date"]
-    )
+    calendar_columns = [f"{prefix}_days_{side}" for prefix in dims.calendar_teams.values() for side in ("before", "after")]
+    return joined.withColumns(offset_columns(dims.calendar_teams, F.col("team_id"))).drop(*calendar_columns)
 
 
 def join_dimensions(df: DataFrame, dims: Dimensions, offsets: bool = True) -> DataFrame:

@@ -49,9 +49,10 @@ DETAIL_COLUMNS = tuple(c for c in REPORT_COLUMNS if c not in CONTEXT_COLUMNS) +
 def _detail(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Project onto DETAIL_COLUMNS; absent report columns become typed NULLs."""
     types = {f.name: f.dataType for f in REPORT.fields}
+    present = set(df.columns)
     out = []
     for name in DETAIL_COLUMNS:
-        value = columns.get(name, F.col(name) if name in df.columns else F.lit(None))
+        value = columns.get(name, F.col(name) if name in present else F.lit(None))
         if name in types:
             value = value.cast(types[name])
         out.append(value.alias(name))
