@@ -42,14 +42,20 @@ def new_location(base: str, label: str) -> str:
     return f"{base.rstrip('/')}/{label}/v-{uuid.uuid4().hex[:12]}"
 
 
-def read_csv_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+# Text that stands for NULL in comma-separated files this library writes.
+CSV_NULL = "\\N"
+
+
+def read_csv_source(spark: SparkSession, path: str, schema: T.StructType, null_value: str = CSV_NULL) -> DataFrame:
     """Read comma-separated files with a header row and declared column types.
 
-    Values keep their spaces; a quoted empty field stays an empty string while an
-    empty field is NULL; quoted fields may span lines.
+    Values keep their spaces; ``null_value`` marks NULL, so an empty field stays an
+    empty string; quoted fields may span lines.
     """
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("nullValue", null_value)
+            .option("emptyValue", "")
             .option("multiLine", True)
             .option("escape", '"')
             .option("mode", "FAILFAST")
@@ -57,11 +63,14 @@ def read_csv_source(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write comma-separated files with a header; spaces and NULLs are kept as they are.
-    ``single_file`` is for small, fixed-size tables only."""
+    """Write comma-separated files with a header; spaces are kept, NULL is written as
+    ``CSV_NULL`` and an empty string as a quoted empty field. ``single_file`` is for
+    small, fixed-size tables only."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists")
         .option("header", True)
+        .option("nullValue", CSV_NULL)
+        .option("emptyValue", '""')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
