@@ -1,0 +1,6 @@
+"""Reserved for incremental versions of the report jobs.
+
+Every job of the report reads bounded tables, so nothing here yet; the detail
+branches are row-wise after their lookups and could run on a stream of newly
+loaded feed files when that is needed.
+"""
