@@ -29,13 +29,23 @@ HR_ZONE_BINS: dict[str, tuple[int, ...]] = {
 KMH_PER_MS = 3.6
 
 
-def clock_seconds(clock: Column) -> Column:
+def clock_seconds(clock: Column | str) -> Column:
     """Whole seconds of an elapsed-time text 'H:mm:ss[.fff]'; NULL if malformed.
 
     Hours may pass 23; the fraction of a second is ignored. One anchored regular
     expression validates the text and plain substring functions cut out the parts,
     which is about half the cost of extracting each part with its own expression.
+    Given a column name, the expression is built as one SQL expression, which is
+    much cheaper to construct than a tree of function calls.
     """
+    if isinstance(clock, str):
+        c = f"`{clock}`"
+        pattern = CLOCK_PATTERN.replace("\\", "\\\\")
+        return F.expr(
+            f"CASE WHEN {c} RLIKE '{pattern}' THEN try_add(try_multiply(try_cast(substring_index({c}, ':', 1) AS BIGINT), 3600), "
+            f"try_cast(substring_index(substring_index({c}, ':', 2), ':', -1) AS BIGINT) * 60 "
+            f"+ try_cast(substr(substring_index({c}, ':', -1), 1, 2) AS BIGINT)) END"
+        )
     hours = F.substring_index(clock, ":", 1).try_cast("long")
     minutes = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).try_cast("long")
     seconds = F.substr(F.substring_index(clock, ":", -1), F.lit(1), F.lit(2)).try_cast("long")

@@ -52,17 +52,19 @@ def header_table(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def conform(df: DataFrame, schema: T.StructType = REPORT, constants: dict[str, Column] | None = None) -> DataFrame:
-    """Project ``df`` onto ``schema`` in its order: existing columns are cast, columns in
-    ``constants`` take that value, and any other column is a typed NULL."""
+    """Project ``df`` onto ``schema`` in its order: existing columns are cast where
+    their type differs, columns in ``constants`` take that value, and any other
+    column is a typed NULL."""
     constants = constants or {}
-    present = set(df.columns)
+    present = dict(df.dtypes)
     out = []
     for field in schema.fields:
+        kind = field.dataType.simpleString()
         if field.name in constants:
-            value = constants[field.name]
+            value = constants[field.name].cast(kind)
         elif field.name in present:
-            value = F.col(field.name)
+            value = F.col(field.name) if present[field.name] == kind else F.col(field.name).cast(kind)
         else:
-            value = F.lit(None)
-        out.append(value.cast(field.dataType).alias(field.name))
+            value = F.lit(None).cast(kind)
+        out.append(value.alias(field.name))
     return df.select(*out)

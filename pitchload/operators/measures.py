@@ -34,9 +34,9 @@ DIVE_BANDS: dict[str, str] = {
 
 def wearable_measure_columns() -> dict[str, Column]:
     """Per-row measures of a wearable row under report names (durations in seconds)."""
-    columns: dict[str, Column] = {"duration_sec": clock_seconds(F.col("duration"))}
+    columns: dict[str, Column] = {"duration_sec": clock_seconds("duration")}
     columns.update(speed_zones([F.col(f"speed_band_{k}") for k in range(1, 7)]))
-    band_seconds = hr_zone_seconds([clock_seconds(F.col(f"hr_duration_{k}")) for k in range(1, 7)])
+    band_seconds = hr_zone_seconds([clock_seconds(f"hr_duration_{k}") for k in range(1, 7)])
     columns.update({SECONDS_MEASURES[zone]: secs for zone, secs in band_seconds.items()})
     columns.update({name: F.col(source) for name, source in DIVE_BANDS.items()})
     return columns

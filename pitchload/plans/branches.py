@@ -34,7 +34,7 @@ from pitchload.operators.measures import DIVE_BANDS, minutes_from_seconds, with_
 from pitchload.operators.windows import DAY_KEYS, day_heart_rate
 from pitchload.schemas import JUMPS, REPORT, REPORT_COLUMNS
 from pitchload.settings import ReportSettings
-from pitchload.sources.tables import FeedTables
+from pitchload.sources.tables import FeedTables, spread_small_scan
 
 # System tags of the two activity feeds.
 POSITIONING_SYSTEM = "LPM"
@@ -48,20 +48,23 @@ DETAIL_COLUMNS = tuple(c for c in REPORT_COLUMNS if c not in CONTEXT_COLUMNS) +
 
 def _detail(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Project onto DETAIL_COLUMNS; absent report columns become typed NULLs."""
-    types = {f.name: f.dataType for f in REPORT.fields}
-    present = set(df.columns)
+    types = {f.name: f.dataType.simpleString() for f in REPORT.fields}
+    present = dict(df.dtypes)
     out = []
     for name in DETAIL_COLUMNS:
-        value = columns.get(name, F.col(name) if name in present else F.lit(None))
-        if name in types:
-            value = value.cast(types[name])
+        if name in columns:
+            value = columns[name].cast(types[name]) if name in types else columns[name]
+        elif name in present:
+            value = F.col(name) if present[name] == types.get(name, present[name]) else F.col(name).cast(types[name])
+        else:
+            value = F.lit(None).cast(types[name])
         out.append(value.alias(name))
     return df.select(*out)
 
 
 def positioning_detail(tables: FeedTables, dims: Dimensions, settings: ReportSettings) -> DataFrame:
     """Valid tracking rows (flag NULL or 0) of known players, teams and dates as detail rows."""
-    rows = join_dimensions(filter_valid(tables.positioning, STRICT_ALLOWED), dims)
+    rows = join_dimensions(filter_valid(spread_small_scan(tables.positioning), STRICT_ALLOWED), dims)
     name, part, remark = F.col("exercise_name"), F.col("exercise_part"), F.col("remark")
     columns: dict[str, Column] = {
         "exercise_name": positioning_exercise_name(name, part, settings.marker),
@@ -83,7 +86,8 @@ def positioning_detail(tables: FeedTables, dims: Dimensions, settings: ReportSet
 
 def wearable_detail(tables: FeedTables, dims: Dimensions, settings: ReportSettings) -> DataFrame:
     """Valid wearable rows (flag NULL, 0 or 2) of known players, teams and dates as detail rows."""
-    rows = with_wearable_measures(join_dimensions(filter_valid(tables.wearable_periods, WEARABLE_ALLOWED), dims))
+    valid = filter_valid(spread_small_scan(tables.wearable_periods), WEARABLE_ALLOWED)
+    rows = with_wearable_measures(join_dimensions(valid, dims))
     period, remark = F.col("period_name"), F.col("remark")
     columns: dict[str, Column] = {
         "exercise_name": wearable_exercise_name(period, remark, F.col("activity"), settings.marker),

@@ -16,7 +16,7 @@ from pitchload.plans.branches import detail_load, external_load_report, position
 from pitchload.plans.totals import ALL_KINDS, EXERCISE, FRIENDLY_PERIOD, MATCH_PERIOD, TRAINING_SESSION, load_totals
 from pitchload.schemas import FACT_TABLES
 from pitchload.settings import DEFAULT_SETTINGS, ReportSettings
-from pitchload.sources.tables import FeedTables
+from pitchload.sources.tables import FeedTables, spread_small_scan
 
 BRANCHES = (
     "positioning_load",
@@ -66,7 +66,8 @@ def union_detail_branches(tables: FeedTables, settings: ReportSettings = DEFAULT
 
 def replicated_tables(tables: FeedTables, copies: int) -> FeedTables:
     """The bundle with every fact table replicated ``copies`` times; dimensions once."""
-    return tables.with_tables(**{name: replicate_rows(getattr(tables, name), copies) for name in FACT_TABLES})
+    return tables.with_tables(**{name: replicate_rows(spread_small_scan(getattr(tables, name)), copies)
+                                 for name in FACT_TABLES})
 
 
 def branch_counts(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

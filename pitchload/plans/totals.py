@@ -30,6 +30,7 @@ from pitchload.operators.filters import (
 from pitchload.operators.measures import summed_measures, with_wearable_measures
 from pitchload.schemas import REPORT
 from pitchload.settings import ReportSettings
+from pitchload.sources.tables import spread_small_scan
 
 # Every total groups by these; each kind adds its own keys.
 COMMON_KEYS = ("session_date", "day_part", "player_id", "team_id", "activity")
@@ -84,7 +85,7 @@ def tagged_rows(wearable: DataFrame, kinds: Sequence[TotalsKind], settings: Repo
     """Wearable rows with their per-row measures and a ``totals_kind`` tag; a row that
     belongs to two kinds (a training part is in its session and its exercise) appears
     once per kind, a row of no kind not at all."""
-    rows = with_wearable_measures(wearable)
+    rows = with_wearable_measures(spread_small_scan(wearable))
     if len(kinds) == 1:
         return rows.filter(kinds[0].condition(settings)).withColumn(KIND, F.lit(kinds[0].name))
     tags = F.array(*[F.when(k.condition(settings), F.lit(k.name)) for k in kinds])

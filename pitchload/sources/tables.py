@@ -7,7 +7,7 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchload.schemas import FACT_TABLES, INPUT_SCHEMAS
+from pitchload.schemas import INPUT_SCHEMAS
 from pitchload.sources.sinks import read_csv_source
 
 
@@ -29,17 +29,10 @@ class FeedTables:
     match_calendar: DataFrame
 
     @classmethod
-    def from_parquet_dir(cls, spark: SparkSession, path: str, spread: bool = True) -> FeedTables:
-        """Read ``<path>/<table>.parquet`` for each input, with its declared schema.
-
-        With ``spread``, a fact table whose scan has fewer splits than the session has
-        cores is spread over all cores (see :func:`spread_small_scan`).
-        """
-        tables = {}
-        for name in INPUT_SCHEMAS:
-            df = read_parquet_table(spark, os.path.join(path, f"{name}.parquet"), name)
-            tables[name] = spread_small_scan(df) if spread and name in FACT_TABLES else df
-        return cls(**tables)
+    def from_parquet_dir(cls, spark: SparkSession, path: str) -> FeedTables:
+        """Read ``<path>/<table>.parquet`` for each input, with its declared schema."""
+        return cls(**{name: read_parquet_table(spark, os.path.join(path, f"{name}.parquet"), name)
+                      for name in INPUT_SCHEMAS})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: dict[str, str] | None = None) -> FeedTables:
@@ -68,7 +61,9 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     (text parsing, replication) runs on one core. A round-robin repartition to the
     default parallelism fixes that for such inputs. A large table already has at
     least as many splits as cores and is returned unchanged, without a shuffle.
-    Column pruning and filters still reach the scan below the repartition.
+    Column pruning still reaches the scan below the repartition. Used only where
+    heavy per-row work follows; light aggregations partially aggregate in the scan
+    task instead.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

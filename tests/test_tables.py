@@ -29,7 +29,7 @@ def source(data_dir):
 
 @pytest.fixture(scope="module")
 def inputs(spark, source):
-    return FeedTables.from_parquet_dir(spark, source, spread=False)
+    return FeedTables.from_parquet_dir(spark, source)
 
 
 def local_path(location: str) -> str:
