@@ -103,30 +103,47 @@ def wearable_detail(tables: FeedTables, dims: Dimensions, settings: ReportSettin
     return _detail(rows, columns)
 
 
-def day_context(readiness: DataFrame, wearable: DataFrame | None = None) -> DataFrame:
-    """Per player and day: mean readiness and, when ``wearable`` is given, the day's
-    highest heart rate and mean of period means over every stored wearable row.
+def rpe_by_day(rpe: DataFrame) -> DataFrame:
+    """Per player and day, a map from half-day label to the mean RPE of that half-day.
 
-    Both inputs are aggregated on the same keys, so Spark joins them without another
-    shuffle.
+    Answers are first averaged per player, day and half-day (partial aggregation on the
+    map side), so each map holds one entry per distinct half-day label of the day, not
+    one per answer. NULL half-days are left out: they never match a feed row.
     """
-    ready = readiness_by_day(readiness)
+    slots = rpe_by_slot(rpe).filter(F.col("day_part").isNotNull())
+    return slots.groupBy(*DAY_KEYS).agg(
+        F.map_from_entries(F.collect_list(F.struct("day_part", "rpe"))).alias("rpe_by_day_part"))
+
+
+def day_context(readiness: DataFrame, rpe: DataFrame, wearable: DataFrame | None = None) -> DataFrame:
+    """Everything a detail row looks up, keyed by player and day: mean readiness, mean
+    RPE per half-day and, when ``wearable`` is given, the day's highest heart rate and
+    mean of period means over every stored wearable row.
+
+    All parts are aggregated on the same keys, so they combine without shuffling the
+    feeds again, and the detail rows need a single join for all their context.
+    """
+    context = readiness_by_day(readiness).join(rpe_by_day(rpe), on=DAY_KEYS, how="full")
     if wearable is None:
-        return ready.select(*DAY_KEYS, F.lit(None).cast("double").alias("day_max_hr"),
-                            F.lit(None).cast("double").alias("day_mean_hr"), "readiness_score")
-    return day_heart_rate(wearable).join(ready, on=DAY_KEYS, how="full")
+        return context.select("*", F.lit(None).cast("double").alias("day_max_hr"),
+                              F.lit(None).cast("double").alias("day_mean_hr"))
+    return day_heart_rate(wearable).join(context, on=DAY_KEYS, how="full")
 
 
-def attach_context(detail: DataFrame, context: DataFrame, rpe: DataFrame) -> DataFrame:
+def attach_context(detail: DataFrame, context: DataFrame) -> DataFrame:
     """Add day context and mean RPE to detail rows and cast them into the report schema.
 
+    One left join on (player, day): Spark broadcasts the context while it is small and
+    otherwise shuffles the wide detail rows once, on keys adaptive execution can split
+    when skewed. The half-day's RPE is then looked up in the day's map.
+
     Relative heart rates: wearable rows use the day's peak and mean heart rate,
     tracking rows their own mean heart rate (and no relative maximum).
     """
-    joined = (detail.join(context, on=DAY_KEYS, how="left")
-              .join(rpe_by_slot(rpe), on=["player_id", "session_date", "day_part"], how="left"))
+    joined = detail.join(context, on=DAY_KEYS, how="left")
     from_day, personal_max = F.col("hr_from_day"), F.col("personal_max_hr")
     return conform(joined, REPORT, constants={
+        "rpe": F.try_element_at(F.col("rpe_by_day_part"), F.col("day_part")),
         "relative_max_hr": relative_hr(F.when(from_day, F.col("day_max_hr")), personal_max),
         "relative_mean_hr": relative_hr(F.when(from_day, F.col("day_mean_hr")).otherwise(F.col("mean_hr")), personal_max),
     })
@@ -135,20 +152,20 @@ def attach_context(detail: DataFrame, context: DataFrame, rpe: DataFrame) -> Dat
 def positioning_load(tables: FeedTables, dims: Dimensions, settings: ReportSettings) -> DataFrame:
     """One report row per valid tracking row, with questionnaire scores."""
     return attach_context(positioning_detail(tables, dims, settings),
-                          day_context(tables.readiness_answers), tables.rpe_answers)
+                          day_context(tables.readiness_answers, tables.rpe_answers))
 
 
 def wearable_load(tables: FeedTables, dims: Dimensions, settings: ReportSettings) -> DataFrame:
     """One report row per valid wearable row, with day-level relative heart rate and
     questionnaire scores."""
     return attach_context(wearable_detail(tables, dims, settings),
-                          day_context(tables.readiness_answers, tables.wearable_periods), tables.rpe_answers)
+                          day_context(tables.readiness_answers, tables.rpe_answers, tables.wearable_periods))
 
 
 def detail_load(tables: FeedTables, dims: Dimensions, settings: ReportSettings) -> DataFrame:
     """Both detail branches through one shared context join (bag union, repeats kept)."""
     detail = positioning_detail(tables, dims, settings).unionByName(wearable_detail(tables, dims, settings))
-    return attach_context(detail, day_context(tables.readiness_answers, tables.wearable_periods), tables.rpe_answers)
+    return attach_context(detail, day_context(tables.readiness_answers, tables.rpe_answers, tables.wearable_periods))
 
 
 # External columns -> report columns where the names differ.
