@@ -27,13 +27,16 @@ def shared_workspace(spark: SparkSession) -> str:
     On a cluster this must be set (``spark.checkpoint.dir`` or ``setCheckpointDir``);
     only a local session without one gets a fresh temporary folder of its own.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base.rstrip("/")
+    context = spark.sparkContext
+    base = context.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running table jobs")
-        base = tempfile.mkdtemp(prefix="pitchload-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pitchload-"))
+        base = context.getCheckpointDir()
     return base.rstrip("/")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, fields, replace
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchload.schemas import INPUT_SCHEMAS
@@ -65,8 +66,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     heavy per-row work follows; light aggregations partially aggregate in the scan
     task instead.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkException):
+        return df  # sessions without RDD access (Spark Connect) keep the plain scan
+    if splits >= cores:
         return df
     return df.repartition(cores)
 
