@@ -25,13 +25,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    if "://" in path or path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path
+def file_system(path: str, mapped: bool = False) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it. With ``mapped``, local
+    files are mapped into memory when read."""
+    system, place = fs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (fs.LocalFileSystem(), path)
+    return (fs.LocalFileSystem(use_mmap=True) if mapped and isinstance(system, fs.LocalFileSystem) else system), place
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def one_task_each(files: DataFrame) -> DataFrame:
+    """Spread rows that each name a file evenly over as many tasks."""
+    return files.repartition(max(1, files.count()))
