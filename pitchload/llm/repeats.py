@@ -192,13 +192,14 @@ def mark_repeats(df: DataFrame, id_column: str, text: str, windows: Callable[[pa
         return finish(shard, repeated)
 
     def join_runs(sent: pa.Table) -> pa.Table:
-        return merge_runs(sent, by_owner)
+        return merge_runs(sent.sort_by("shard"), by_owner)  # the same answers whenever a task runs again
 
     def join_windows(sent: pa.Table) -> pa.Table:
-        return merge_windows(sent, by_owner)
+        return merge_windows(sent.sort_by("shard"), by_owner)
 
     by_shard = docs.groupBy("shard")
-    answers = by_shard.applyInArrow(send_runs, SENT).groupBy("range").applyInArrow(join_runs, SENT)
+    # Dealt by shard explicitly, so that both uses below read one shuffle.
+    answers = by_shard.applyInArrow(send_runs, SENT).groupBy("range").applyInArrow(join_runs, SENT).repartition("shard")
     more = (by_shard.cogroup(answers.groupBy("shard")).applyInArrow(send_windows, SENT)
             .groupBy("range").applyInArrow(join_windows, SENT))
     return by_shard.cogroup(answers.unionAll(more).groupBy("shard")).applyInArrow(mark, schema)
