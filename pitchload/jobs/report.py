@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchload.operators.enrich import DIMENSION_KEYS
 from pitchload.operators.preview import preview_rows
 from pitchload.plans import report
 from pitchload.plans.layout import laid_out_tables, optimize_sources
 from pitchload.settings import DEFAULT_SETTINGS
-from pitchload.sources.sinks import new_location, shared_workspace
+from pitchload.sources.sinks import new_location, replace_table, shared_workspace
 from pitchload.sources.tables import FeedTables
 
 REPLICATION_COPIES = 21
@@ -25,7 +26,8 @@ def _tables(spark: SparkSession, source_dir: str) -> FeedTables:
 
 def _branch(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     tables = _tables(spark, source_dir)
-    return report.branch(tables, name, report.dimensions(tables))
+    used = ("match_calendar",) if name == "external_load_report" else tuple(DIMENSION_KEYS)
+    return report.branch(tables, name, report.dimensions(tables, used=used))
 
 
 def player_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,6 +97,24 @@ def player_load_report_from_layout(spark: SparkSession, source_dir: str) -> Data
     return report.player_load_report(laid_out_tables(tables, copies))
 
 
+def publish_from_tables(spark: SparkSession, names: dict[str, str], target: str) -> DataFrame:
+    """Compute the report from catalog tables, given by input name, and store it as table
+    ``target``, replacing an earlier one. The inputs are only read; a name that is no table
+    is an error."""
+    found = report.player_load_report(FeedTables.from_catalog(spark, names))
+    return replace_table(spark, found, target, new_location(shared_workspace(spark), "report"))
+
+
+def publish_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the inputs as catalog tables, facts laid out by player and time, and publish the
+    report computed from them."""
+    tables, base = _tables(spark, source_dir), new_location(shared_workspace(spark), "published")
+    optimize_sources(spark, tables, base, prefix="club_")
+    for name in DIMENSION_KEYS:
+        replace_table(spark, getattr(tables, name), f"club_{name}", base)
+    return publish_from_tables(spark, {name: f"club_{name}" for name, _ in tables.items()}, "club_load_report")
+
+
 def busiest_player(tables: FeedTables) -> int | None:
     """The player with the most wearable rows (ties: smallest id). One grouped
     aggregate; only its top row reaches the driver."""

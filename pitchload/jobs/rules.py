@@ -53,7 +53,7 @@ def mean_heart_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def group_relative_hr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day peak and mean of period maxima relative to the personal maximum."""
     tables = _tables(spark, source_dir)
-    dims = report.dimensions(tables)
+    dims = report.dimensions(tables, used=("players",))
     return aggregates.group_relative_hr(tables.wearable_periods, dims.players, DAY)
 
 
@@ -116,7 +116,7 @@ def join_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_day_offsets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wearable rows of calendar dates with the team's days before and after a match."""
     tables = _tables(spark, source_dir)
-    dims = report.dimensions(tables)
+    dims = report.dimensions(tables, used=("match_calendar",))
     rows = tables.wearable_periods.select("table_row_skey", "session_date", "team_id")
     return enrich.match_day_offsets(rows, dims).select(
         "table_row_skey", "session_date", "team_id", "days_before_match", "days_after_match")
@@ -265,7 +265,7 @@ def hr_zones_from_durations(spark: SparkSession, source_dir: str) -> DataFrame:
 def relative_hr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean heart rate of each tracking row of a known player relative to the personal maximum."""
     tables = _tables(spark, source_dir)
-    dims = report.dimensions(tables)
+    dims = report.dimensions(tables, used=("players",))
     rows = tables.positioning.select(*ROW_KEYS, "mean_hr").join(dims.players, on="player_id", how="inner")
     return rows.select(*ROW_KEYS, "mean_hr", "personal_max_hr",
                        rules.relative_hr(F.col("mean_hr"), F.col("personal_max_hr")).alias("relative_mean_hr"))

@@ -1,8 +1,7 @@
 """Joins that add context to feed rows: dimensions, match offsets and questionnaires.
 
-Dimension joins are inner equi-joins. A dimension is broadcast only after an exact
-row count proves it small; the count comes from the same job that validates the
-keys, so preparing the dimensions costs one small Spark job per report.
+Dimension joins are inner equi-joins; Spark broadcasts a dimension while its size in
+bytes allows. One small job for each report checks the keys that it joins on.
 Questionnaire tables grow with the feeds, so they are pre-aggregated to one row per
 join key (map-side partial aggregation) and joined with a regular shuffle join,
 which adaptive execution can split when a key is skewed.
@@ -10,6 +9,7 @@ which adaptive execution can split when a key is skewed.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,7 +26,8 @@ class DimensionKeyError(ValueError):
     """A dimension key is NULL or repeats; every total of the report would be wrong."""
 
 
-def dimension_key_report(players: DataFrame, teams: DataFrame, calendar: DataFrame) -> DataFrame:
+def dimension_key_report(players: DataFrame, teams: DataFrame, calendar: DataFrame,
+                         used: Collection[str] = tuple(DIMENSION_KEYS)) -> DataFrame:
     """One row per dimension: rows, NULL keys and key values stored more than once.
 
     Each table is grouped on its key (partial aggregation first), then reduced to a
@@ -34,6 +35,8 @@ def dimension_key_report(players: DataFrame, teams: DataFrame, calendar: DataFra
     """
     parts = []
     for name, df in (("players", players), ("teams", teams), ("match_calendar", calendar)):
+        if name not in used:
+            continue
         key = DIMENSION_KEYS[name]
         per_key = df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
         parts.append(
@@ -54,38 +57,31 @@ def dimension_key_report(players: DataFrame, teams: DataFrame, calendar: DataFra
 
 @dataclass(frozen=True)
 class Dimensions:
-    """Dimension columns the report needs, each marked for broadcast when proven small."""
+    """Dimension columns the report needs."""
 
     players: DataFrame  # player_id, personal_max_hr
     teams: DataFrame  # team_id, team_name
     calendar: DataFrame  # session_date, team_<N>_days_before/after
     calendar_teams: dict[int, str]
-    row_counts: dict[str, int]
 
 
 def prepare_dimensions(players: DataFrame, teams: DataFrame, calendar: DataFrame,
-                       settings: ReportSettings = DEFAULT_SETTINGS) -> Dimensions:
-    """Validate dimension keys and decide per dimension whether to broadcast it.
+                       settings: ReportSettings = DEFAULT_SETTINGS,
+                       used: Collection[str] = tuple(DIMENSION_KEYS)) -> Dimensions:
+    """Validate the keys of the dimensions in ``used`` and select the columns to join.
 
-    Raises DimensionKeyError when a key is NULL or repeats, since a repeated key would
+    Raises DimensionKeyError when such a key is NULL or repeats, since a repeated key would
     multiply feed rows and inflate every sum.
     """
-    checks = {row["table_name"]: row for row in dimension_key_report(players, teams, calendar).collect()}
-    bad = [f"{n}: {r['null_keys']} NULL and {r['repeated_keys']} repeated {r['key_column']} values"
-           for n, r in checks.items() if r["null_keys"] or r["repeated_keys"]]
+    checks = dimension_key_report(players, teams, calendar, used).collect()
+    bad = [f"{r['table_name']}: {r['null_keys']} NULL and {r['repeated_keys']} repeated {r['key_column']} values"
+           for r in checks if r["null_keys"] or r["repeated_keys"]]
     if bad:
         raise DimensionKeyError("dimension keys are not unique: " + "; ".join(bad))
     calendar_teams = settings.teams_in_calendar(calendar.columns)
-    offset_columns = [f"{prefix}_days_{side}" for prefix in calendar_teams.values() for side in ("before", "after")]
-    projected = {
-        "players": players.select("player_id", "personal_max_hr"),
-        "teams": teams.select("team_id", "team_name"),
-        "match_calendar": calendar.select("session_date", *offset_columns),
-    }
-    rows = {name: int(checks[name]["rows"]) for name in projected}
-    chosen = {name: (F.broadcast(df) if rows[name] <= settings.dimension_row_limit else df)
-              for name, df in projected.items()}
-    return Dimensions(chosen["players"], chosen["teams"], chosen["match_calendar"], calendar_teams, rows)
+    offsets = [f"{prefix}_days_{side}" for prefix in calendar_teams.values() for side in ("before", "after")]
+    return Dimensions(players.select("player_id", "personal_max_hr"), teams.select("team_id", "team_name"),
+                      calendar.select("session_date", *offsets), calendar_teams)
 
 
 def offset_columns(calendar_teams: dict[int, str], team_id: Column) -> dict[str, Column]:

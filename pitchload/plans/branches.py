@@ -34,7 +34,7 @@ from pitchload.operators.measures import DIVE_BANDS, minutes_from_seconds, with_
 from pitchload.operators.windows import DAY_KEYS, day_heart_rate
 from pitchload.schemas import JUMPS, REPORT, REPORT_COLUMNS
 from pitchload.settings import ReportSettings
-from pitchload.sources.tables import FeedTables, spread_small_scan
+from pitchload.sources.tables import FeedTables
 
 # System tags of the two activity feeds.
 POSITIONING_SYSTEM = "LPM"
@@ -64,7 +64,7 @@ def _detail(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 def positioning_detail(tables: FeedTables, dims: Dimensions, settings: ReportSettings) -> DataFrame:
     """Valid tracking rows (flag NULL or 0) of known players, teams and dates as detail rows."""
-    rows = join_dimensions(filter_valid(spread_small_scan(tables.positioning), STRICT_ALLOWED), dims)
+    rows = join_dimensions(filter_valid(tables.positioning, STRICT_ALLOWED), dims)
     name, part, remark = F.col("exercise_name"), F.col("exercise_part"), F.col("remark")
     columns: dict[str, Column] = {
         "exercise_name": positioning_exercise_name(name, part, settings.marker),
@@ -86,7 +86,7 @@ def positioning_detail(tables: FeedTables, dims: Dimensions, settings: ReportSet
 
 def wearable_detail(tables: FeedTables, dims: Dimensions, settings: ReportSettings) -> DataFrame:
     """Valid wearable rows (flag NULL, 0 or 2) of known players, teams and dates as detail rows."""
-    valid = filter_valid(spread_small_scan(tables.wearable_periods), WEARABLE_ALLOWED)
+    valid = filter_valid(tables.wearable_periods, WEARABLE_ALLOWED)
     rows = with_wearable_measures(join_dimensions(valid, dims))
     period, remark = F.col("period_name"), F.col("remark")
     columns: dict[str, Column] = {

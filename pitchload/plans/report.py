@@ -7,16 +7,18 @@ share one aggregation, external rows need only the calendar, and a single
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchload.operators.enrich import Dimensions, prepare_dimensions
+from pitchload.operators.enrich import DIMENSION_KEYS, Dimensions, prepare_dimensions
 from pitchload.operators.setops import replicate_rows, union_distinct
 from pitchload.plans.branches import detail_load, external_load_report, positioning_load, wearable_load
 from pitchload.plans.totals import ALL_KINDS, EXERCISE, FRIENDLY_PERIOD, MATCH_PERIOD, TRAINING_SESSION, load_totals
 from pitchload.schemas import FACT_TABLES
 from pitchload.settings import DEFAULT_SETTINGS, ReportSettings
-from pitchload.sources.tables import FeedTables, spread_small_scan
+from pitchload.sources.tables import FeedTables
 
 BRANCHES = (
     "positioning_load",
@@ -29,9 +31,11 @@ BRANCHES = (
 )
 
 
-def dimensions(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS) -> Dimensions:
-    """Validated dimensions of a bundle (one small job); raises on NULL or repeated keys."""
-    return prepare_dimensions(tables.players, tables.teams, tables.match_calendar, settings)
+def dimensions(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS,
+               used: Collection[str] = tuple(DIMENSION_KEYS)) -> Dimensions:
+    """Dimensions of a bundle, with the keys of those in ``used`` checked in one small job;
+    raises on NULL or repeated keys."""
+    return prepare_dimensions(tables.players, tables.teams, tables.match_calendar, settings, used)
 
 
 def branch(tables: FeedTables, name: str, dims: Dimensions, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -66,7 +70,7 @@ def union_detail_branches(tables: FeedTables, settings: ReportSettings = DEFAULT
 
 def replicated_tables(tables: FeedTables, copies: int) -> FeedTables:
     """The bundle with every fact table replicated ``copies`` times; dimensions once."""
-    return tables.with_tables(**{name: replicate_rows(spread_small_scan(getattr(tables, name)), copies)
+    return tables.with_tables(**{name: replicate_rows(getattr(tables, name), copies)
                                  for name in FACT_TABLES})
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from pitchload.operators.filters import (
     STRICT_ALLOWED,
     WHOLE_EXERCISE,
     exercise_part_condition,
+    filter_valid,
     match_period_condition,
     team_training_condition,
     valid_condition,
@@ -30,7 +33,6 @@ from pitchload.operators.filters import (
 from pitchload.operators.measures import summed_measures, with_wearable_measures
 from pitchload.schemas import REPORT
 from pitchload.settings import ReportSettings
-from pitchload.sources.tables import spread_small_scan
 
 # Every total groups by these; each kind adds its own keys.
 COMMON_KEYS = ("session_date", "day_part", "player_id", "team_id", "activity")
@@ -85,9 +87,11 @@ def tagged_rows(wearable: DataFrame, kinds: Sequence[TotalsKind], settings: Repo
     """Wearable rows with their per-row measures and a ``totals_kind`` tag; a row that
     belongs to two kinds (a training part is in its session and its exercise) appears
     once per kind, a row of no kind not at all."""
-    rows = with_wearable_measures(spread_small_scan(wearable))
+    # Filtered before any clock text is parsed; the quality flag reaches the scan.
+    used = reduce(or_, (k.condition(settings) for k in kinds))
+    rows = with_wearable_measures(filter_valid(wearable, STRICT_ALLOWED).filter(used))
     if len(kinds) == 1:
-        return rows.filter(kinds[0].condition(settings)).withColumn(KIND, F.lit(kinds[0].name))
+        return rows.withColumn(KIND, F.lit(kinds[0].name))
     tags = F.array(*[F.when(k.condition(settings), F.lit(k.name)) for k in kinds])
     return rows.withColumn(KIND, F.explode(F.array_compact(tags)))
 

@@ -17,13 +17,10 @@ class ReportSettings:
         (case-sensitive).
     calendar_teams: team id -> calendar column prefix holding that team's match
         offsets. None means: derive it from the calendar's ``team_<N>_days_*`` columns.
-    dimension_row_limit: a dimension is broadcast only when a bounded count proves
-        it has at most this many rows; larger ones go through a shuffle join.
     """
 
     marker: str = "Club"
     calendar_teams: dict[int, str] | None = None
-    dimension_row_limit: int = 2_000_000
 
     def teams_in_calendar(self, calendar_columns: list[str]) -> dict[int, str]:
         if self.calendar_teams is not None:

@@ -45,21 +45,26 @@ def new_location(base: str, label: str) -> str:
     return f"{base.rstrip('/')}/{label}/v-{uuid.uuid4().hex[:12]}"
 
 
+# Rows that one task of a partitioned write sorts and stores.
+ROWS_PER_TASK = 2_000_000
+
 # Text that stands for NULL in comma-separated files this library writes.
 CSV_NULL = "\\N"
 
 
-def read_csv_source(spark: SparkSession, path: str, schema: T.StructType, null_value: str = CSV_NULL) -> DataFrame:
+def read_csv_source(spark: SparkSession, path: str, schema: T.StructType, null_value: str = CSV_NULL,
+                    multi_line: bool = False) -> DataFrame:
     """Read comma-separated files with a header row and declared column types.
 
     Values keep their spaces; ``null_value`` marks NULL, so an empty field stays an
-    empty string; quoted fields may span lines.
+    empty string. Only with ``multi_line`` may quoted fields span lines; each file is then
+    read by a single task instead of being split.
     """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("nullValue", null_value)
             .option("emptyValue", "")
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("escape", '"')
             .option("mode", "FAILFAST")
             .csv(path))
@@ -109,10 +114,17 @@ def create_table_as(spark: SparkSession, df: DataFrame, name: str, location: str
     return spark.table(name)
 
 
-def publish_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> DataFrame:
-    """Point catalog table ``name`` at ``location``, replacing an earlier entry."""
+def publish_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
+                  partition_by: Sequence[str] = ()) -> DataFrame:
+    """Point catalog table ``name`` at ``location``, replacing an earlier entry. Partition
+    columns come last in the table."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+    if partition_by:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'")
+        spark.catalog.recoverPartitions(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -123,7 +135,7 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, base: str,
     table, not more rows. The new version goes to a fresh folder under ``base``."""
     location = new_location(base, name)
     write_parquet(df, location, partition_by)
-    return publish_table(spark, name, location, df.schema)
+    return publish_table(spark, name, location, df.schema, partition_by)
 
 
 def cluster_by_time(df: DataFrame, by: str, time_col: str, partitions: int | None = None) -> DataFrame:
@@ -141,7 +153,9 @@ def cluster_by_time(df: DataFrame, by: str, time_col: str, partitions: int | Non
 
 def write_partitioned(df: DataFrame, target: str, by: str, time_col: str,
                       max_records_per_file: int | None = None, partitions: int | None = None) -> None:
-    """Write one folder per ``by`` value with rows clustered by ``time_col``."""
+    """Write one folder per ``by`` value with rows clustered by ``time_col``. Unless told
+    otherwise, a count sizes the write to about ``ROWS_PER_TASK`` rows a task."""
+    partitions = partitions or max(1, -(-df.count() // ROWS_PER_TASK))
     write_parquet(cluster_by_time(df, by, time_col, partitions), target, [by], max_records_per_file)
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, fields, replace
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchload.schemas import INPUT_SCHEMAS
 from pitchload.sources.sinks import read_csv_source
 
 
+class MissingColumnsError(ValueError):
+    """An input lacks columns that its schema declares."""
+
+
 @dataclass(frozen=True)
 class FeedTables:
     """Bundle of the report's inputs as lazy DataFrames.
@@ -39,7 +42,8 @@ class FeedTables:
     def from_catalog(cls, spark: SparkSession, names: dict[str, str] | None = None) -> FeedTables:
         """Read each input from the session catalog; ``names`` maps input -> table name."""
         names = names or {}
-        return cls(**{name: scan_table(spark, names.get(name, name)) for name in INPUT_SCHEMAS})
+        return cls(**{name: scan_table(spark, names.get(name, name)).select(*schema.fieldNames())
+                      for name, schema in INPUT_SCHEMAS.items()})
 
     def with_tables(self, **tables: DataFrame) -> FeedTables:
         """Copy of the bundle with some inputs swapped, e.g. replicated or re-laid-out facts."""
@@ -50,32 +54,15 @@ class FeedTables:
 
 
 def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one input from Parquet with the schema declared for ``name``."""
+    """Read one input from Parquet with the schema declared for ``name``. A declared column
+    that the files lack is an error; otherwise it would read as NULL."""
+    stored = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in INPUT_SCHEMAS[name].fieldNames() if c.lower() not in stored]
+    if missing:
+        raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the session's cores over all of them.
-
-    Parquet splits only between row groups, so a small table stored as one large row
-    group is read by a single task, and all per-row work until the first shuffle
-    (text parsing, replication) runs on one core. A round-robin repartition to the
-    default parallelism fixes that for such inputs. A large table already has at
-    least as many splits as cores and is returned unchanged, without a shuffle.
-    Column pruning still reaches the scan below the repartition. Used only where
-    heavy per-row work follows; light aggregations partially aggregate in the scan
-    task instead.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, PySparkException):
-        return df  # sessions without RDD access (Spark Connect) keep the plain scan
-    if splits >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table; identifiers are case-insensitive as in Spark SQL."""
     return spark.table(name)

@@ -1,5 +1,5 @@
 """Physical plans of the report: native expressions only, no Cartesian product,
-filters reach the Parquet scans, proven-small dimensions are broadcast and the four
+filters reach the Parquet scans, only dimensions in use are checked and the four
 kinds of totals share one aggregation."""
 
 from __future__ import annotations
@@ -8,9 +8,10 @@ import os
 
 import pytest
 
+from pitchload.operators.enrich import DimensionKeyError
 from pitchload.plans import report
 from pitchload.plans.totals import ALL_KINDS, load_totals
-from pitchload.settings import DEFAULT_SETTINGS, ReportSettings
+from pitchload.settings import DEFAULT_SETTINGS
 from pitchload.sources.tables import FeedTables
 
 
@@ -35,14 +36,16 @@ def test_quality_filter_reaches_the_wearable_scan(tables):
     assert "PushedFilters: [Or(IsNull(exclude_flag),In(exclude_flag, [0,2]))" in plan
 
 
-def test_dimensions_are_broadcast_only_under_the_limit(tables):
-    small = report.dimensions(tables)
-    assert "BroadcastHashJoin" in plan_text(report.branch(tables, "external_load_report", small))
-    capped = report.dimensions(tables, ReportSettings(dimension_row_limit=10))
-    assert small.row_counts["teams"] == 50 and capped.row_counts["players"] > 10
-    hinted = report.branch(tables, "positioning_load", small)._jdf.queryExecution().analyzed().toString()
-    unhinted = report.branch(tables, "positioning_load", capped)._jdf.queryExecution().analyzed().toString()
-    assert "strategy=broadcast" in hinted and "strategy=broadcast" not in unhinted
+def test_only_used_dimensions_are_checked(tables):
+    repeated = tables.with_tables(players=tables.players.unionAll(tables.players))
+    assert report.dimensions(repeated, used=("match_calendar",))
+    with pytest.raises(DimensionKeyError):
+        report.dimensions(repeated)
+
+
+def test_quality_filter_reaches_the_scan_of_the_totals(tables):
+    plan = plan_text(load_totals(tables.wearable_periods, report.dimensions(tables), DEFAULT_SETTINGS, ALL_KINDS))
+    assert "IsNull(exclude_flag)" in plan or "EqualTo(exclude_flag,0)" in plan
 
 
 def test_totals_share_one_scan_and_one_aggregation(tables):
