@@ -51,13 +51,19 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.where(thrice, 0, (names >> np.uint64(44)).astype(np.int64)), firsts
 
 
-def log_ratios(target: np.ndarray, raw: np.ndarray, good_texts: np.ndarray, other_texts: np.ndarray, good: int, other: int) -> np.ndarray:
-    """Log ratio of the two models for each bucket, from its occurrences in the target and
-    in the raw text and from the labelled texts of either kind that hold it."""
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    chance = good_texts * (other / max(good, 1))
-    telling = (other_texts - chance > DEVIATIONS * np.sqrt(chance + 1)) & (other_texts > TIMES_MORE * chance)
-    return np.where(telling, np.minimum(np.log((target + 1) / (expected + 1)), 0), 0)
+def log_ratios(counts: DataFrame, good: int, other: int) -> np.ndarray:
+    """Log ratio of the two models for each bucket, from its occurrences in the ``target``
+    and in the ``raw`` text and from the labelled texts of either kind that hold it. Only
+    the buckets that tell the two apart leave Spark."""
+    sums = counts.agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).first()
+    expected = F.col("raw") * ((sums.target or 0) / max(sums.raw or 0, 1))
+    chance = F.col("good_texts") * (other / max(good, 1))
+    telling = (F.col("other_texts") - chance > DEVIATIONS * F.sqrt(chance + 1)) & (F.col("other_texts") > TIMES_MORE * chance)
+    ratio = F.log((F.col("target") + 1) / (expected + 1))
+    found = counts.filter(telling & (ratio < 0)).select("bucket", ratio.alias("ratio")).toPandas()
+    ratios = np.zeros(BUCKETS)
+    ratios[found["bucket"].to_numpy(np.int64)] = found["ratio"]
+    return ratios
 
 
 def importance(texts: pa.Array | pa.ChunkedArray, ratios: np.ndarray) -> np.ndarray:
@@ -102,13 +108,11 @@ def fitted(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total[1])
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *total[:, seen])], ["bucket", *names])
 
-    sums = (docs.mapInArrow(count, "bucket long, " + ", ".join(f"{n} long" for n in names)).groupBy("bucket")
-            .agg(*(F.sum(n).alias(n) for n in names)).toPandas())  # at most BUCKETS rows
-    found = np.zeros((4, BUCKETS))
-    found[:, sums["bucket"].to_numpy(np.int64)] = sums[list(names)].to_numpy(float).T
+    counts = stored(docs.mapInArrow(count, "bucket long, " + ", ".join(f"{n} long" for n in names)).groupBy("bucket")
+                    .agg(*(F.sum(n).alias(n) for n in names)), "grams")
     sizes = docs.groupBy("label").count().filter("label is not null").collect()
     good, other = (sum(r["count"] for r in sizes if r["label"] == value) for value in (1, 0))
-    return log_ratios(*found, good, other)
+    return log_ratios(counts, good, other)
 
 
 def best_cut(scores: np.ndarray, good: np.ndarray) -> float:
