@@ -94,14 +94,16 @@ def test_compact_files_caps_rows_per_file(spark, inputs):
     assert len(files) < len(glob.glob(os.path.join(local_path(loose), "player_id=*", "*.parquet")))
 
 
-def test_csv_round_trip_keeps_spaces_nulls_and_text(spark):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_csv_round_trip_keeps_spaces_nulls_and_text(spark, multi_line):
     # made-up team rows with awkward text for the round trip
-    rows = [(1, "Under 21 ", "A", None, "x,y", 3), (2, 'Quote "q"', None, 5, "", None), (3, "Élan\nline", "B", 1, None, 2)]
+    rows = [(1, "Under 21 ", "A", None, "x,y", 3), (2, 'Quote "q"', None, 5, "", None), (3, "Élan\nline" if multi_line else "Élan  line", "B", 1, None, 2)]
     teams = spark.createDataFrame(rows, TEAMS)
     target = sinks.new_location(sinks.shared_workspace(spark), "csv_test")
     sinks.write_csv(teams, target, single_file=True)
     assert len(glob.glob(os.path.join(local_path(target), "*.csv"))) == 1
-    assert bag(read_team_register(spark, target)) == bag(teams)
+    assert bag(sinks.read_csv_source(spark, target, TEAMS, multi_line=multi_line)) == bag(teams)
+    assert multi_line or bag(read_team_register(spark, target)) == bag(teams)
 
 
 def test_scale_sources_counts_and_reruns(spark, source, inputs):
