@@ -26,3 +26,8 @@ def weekly_training_strain(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_day_load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """A team's average load by days before its next match."""
     return monitoring.match_day_load_profile(FeedTables.from_parquet_dir(spark, source_dir))
+
+
+def rejected_feed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every feed row that the report leaves out, with the reasons."""
+    return monitoring.rejected_feed_rows(FeedTables.from_parquet_dir(spark, source_dir))

@@ -1,15 +1,17 @@
 """Load monitoring built on the report's detail rows: weekly load, load spikes, strain,
-and the rhythm of load before matches."""
+the rhythm of load before matches, and the feed rows that the report leaves out."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchload.operators.enrich import join_dimensions
-from pitchload.operators.filters import WEARABLE_ALLOWED, filter_valid
+from pitchload.operators.enrich import DIMENSION_KEYS, join_dimensions
+from pitchload.operators.filters import STRICT_ALLOWED, WEARABLE_ALLOWED, filter_valid, valid_condition
 from pitchload.plans.branches import external_load_report, positioning_detail, wearable_detail, wearable_load
 from pitchload.plans.report import dimensions
 from pitchload.settings import DEFAULT_SETTINGS, ReportSettings
@@ -96,3 +98,32 @@ def match_day_load_profile(tables: FeedTables, settings: ReportSettings = DEFAUL
     match_day = profile.filter("days_before_match = 0").select("team_id", F.col("mean_total_distance").alias("on_match_day"))
     return profile.join(match_day, "team_id", "left").select(
         *profile.columns, F.when(F.col("on_match_day") != 0, 100 * F.col("mean_total_distance") / F.col("on_match_day")).alias("pct_of_match_day"))
+
+
+# Why a feed row is left out: reason -> the dimension that lacks its key.
+UNKNOWN = {"unknown_player": "players", "unknown_team": "teams", "unknown_date": "match_calendar"}
+REJECTED_COLUMNS = ("session_date", "day_part", "team_id", "player_id", "total_distance")
+
+
+def rejected_rows(df: DataFrame, name: str, tables: FeedTables, excluded: Column, checked: Collection[str] = tuple(UNKNOWN)) -> DataFrame:
+    """Rows of one feed that are excluded or miss a dimension in ``checked``, with every
+    reason as true or false. A NULL key is unknown; repeated rows repeat."""
+    rows = df.select(F.lit(name).alias("table_name"), *REJECTED_COLUMNS, excluded.alias("excluded"))
+    for reason, dimension in UNKNOWN.items():
+        if reason not in checked:
+            rows = rows.withColumn(reason, F.lit(False))
+            continue
+        key = DIMENSION_KEYS[dimension]
+        known = getattr(tables, dimension).select(F.col(key).alias("known_key")).distinct()
+        rows = (rows.join(known, F.col(key) == F.col("known_key"), "left")
+                .withColumn(reason, F.col("known_key").isNull()).drop("known_key"))
+    return rows.filter(reduce(or_, map(F.col, ("excluded", *UNKNOWN))))
+
+
+def rejected_feed_rows(tables: FeedTables) -> DataFrame:
+    """Every row of the three feeds that no detail branch of the report holds, and why.
+    External records are only dropped for an unknown date."""
+    return reduce(DataFrame.unionAll, (
+        rejected_rows(tables.positioning, "positioning", tables, ~valid_condition(STRICT_ALLOWED)),
+        rejected_rows(tables.wearable_periods, "wearable_periods", tables, ~valid_condition(WEARABLE_ALLOWED)),
+        rejected_rows(tables.external_load, "external_load", tables, F.lit(False), ["unknown_date"])))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pitchload.jobs import monitoring, report, tables
+from pitchload.operators.enrich import DIMENSION_KEYS
 from pitchload.plans.monitoring import delivered_once
 from pitchload.plans.report import branch, dimensions
 from pitchload.sources.tables import FeedTables, MissingColumnsError, read_parquet_table
@@ -95,6 +96,24 @@ def test_match_day_profile(spark, folder, feeds):
         assert r.days_before_match or r.pct_of_match_day in (None, pytest.approx(100))
 
 
+@pytest.mark.parametrize("copy", ["sf0.001", "odd"])
+def test_rejected_and_reported_rows_add_up(spark, data_dir, copy):
+    feeds = FeedTables.from_parquet_dir(spark, os.path.join(data_dir, copy))
+    known = {name: {r[0] for r in getattr(feeds, name).select(key).collect()} for name, key in DIMENSION_KEYS.items()}
+    found = monitoring.rejected_feed_rows(spark, os.path.join(data_dir, copy)).collect()
+    branches = {"positioning": "positioning_load", "wearable_periods": "wearable_load", "external_load": "external_load_report"}
+    for name, kept in branches.items():
+        own = [r for r in found if r.table_name == name]
+        assert len(own) + branch(feeds, kept, dimensions(feeds)).count() == getattr(feeds, name).count()
+        for r in own:
+            missing = (r.player_id not in known["players"], r.team_id not in known["teams"], r.session_date not in known["match_calendar"])
+            reasons = (r.unknown_player, r.unknown_team, r.unknown_date)
+            assert reasons == (missing if name != "external_load" else (False, False, True))
+            assert r.excluded or any(reasons)
+        expect = {"positioning": "exclude_flag <> 0", "wearable_periods": "exclude_flag not in (0, 2)", "external_load": "false"}[name]
+        assert sum(r.excluded for r in own) == getattr(feeds, name).filter(expect).count()
+
+
 def test_spreadsheet_headers_keep_their_values(spark, folder, tmp_path):
     plain = spark.read.parquet(f"{folder}/external_load.parquet")
     sheet = plain.withColumnsRenamed({"total_distance": "Total Distance", "hr_86_93_pct_min": "Heart Rate 86% - 93%"})
