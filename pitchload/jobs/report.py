@@ -10,7 +10,6 @@ from pitchload.operators.enrich import DIMENSION_KEYS
 from pitchload.operators.preview import preview_rows
 from pitchload.plans import report
 from pitchload.plans.layout import laid_out_tables, optimize_sources
-from pitchload.settings import DEFAULT_SETTINGS
 from pitchload.sources.sinks import new_location, replace_table, shared_workspace
 from pitchload.sources.tables import FeedTables
 
@@ -128,12 +127,5 @@ def player_report_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report rows of the busiest player for the first quarter of 2024, read from the
     player-partitioned copies: only that player's folders are scanned."""
     tables = _tables(spark, source_dir)
-    player = busiest_player(tables)
     copies = optimize_sources(spark, tables, new_location(shared_workspace(spark), "layout"))
-    in_slice = (F.col("player_id") == F.lit(player)) & F.col("session_date").between(
-        F.lit(SLICE_START).cast("date"), F.lit(SLICE_END).cast("date"))
-    # Every report row takes player and date from its own source rows, and every
-    # total and day-level figure is per player and date, so filtering the facts
-    # first gives exactly the slice of the full report.
-    sliced = {name: df.filter(in_slice) for name, df in copies.items()}
-    return report.player_load_report(laid_out_tables(tables, sliced), DEFAULT_SETTINGS).filter(in_slice)
+    return report.player_slice(laid_out_tables(tables, copies), busiest_player(tables), SLICE_START, SLICE_END)

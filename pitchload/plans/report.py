@@ -8,15 +8,16 @@ share one aggregation, external rows need only the calendar, and a single
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchload.operators.enrich import DIMENSION_KEYS, Dimensions, prepare_dimensions
 from pitchload.operators.setops import replicate_rows, union_distinct
-from pitchload.plans.branches import detail_load, external_load_report, positioning_load, wearable_load
-from pitchload.plans.totals import ALL_KINDS, EXERCISE, FRIENDLY_PERIOD, MATCH_PERIOD, TRAINING_SESSION, load_totals
-from pitchload.schemas import FACT_TABLES
+from pitchload.plans.branches import POSITIONING_SYSTEM, detail_load, external_load_report, positioning_load, wearable_load
+from pitchload.plans.totals import ALL_KINDS, EXERCISE, FRIENDLY_PERIOD, KIND, MATCH_PERIOD, TRAINING_SESSION, load_totals
+from pitchload.schemas import FACT_TABLES, REPORT_COLUMNS
 from pitchload.settings import DEFAULT_SETTINGS, ReportSettings
 from pitchload.sources.tables import FeedTables
 
@@ -63,6 +64,21 @@ def player_load_report(tables: FeedTables, settings: ReportSettings = DEFAULT_SE
     )
 
 
+def player_slice(tables: FeedTables, player: int | None, first_day: str, last_day: str,
+                 settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Report rows of one player between two dates, both included. Facts stored by player
+    are only read in that player's folders; nothing is written.
+
+    Every report row takes player and date from its own source rows, and every total and
+    day-level figure is per player and date, so filtering the facts first gives exactly
+    the slice of the full report.
+    """
+    in_slice = (F.col("player_id") == F.lit(player)) & F.col("session_date").between(
+        F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    sliced = tables.with_tables(**{name: getattr(tables, name).filter(in_slice) for name in FACT_TABLES})
+    return player_load_report(sliced, settings)
+
+
 def union_detail_branches(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The two detail branches as one set of report rows."""
     return detail_load(tables, dimensions(tables, settings), settings).distinct()
@@ -74,18 +90,22 @@ def replicated_tables(tables: FeedTables, copies: int) -> FeedTables:
                                  for name in FACT_TABLES})
 
 
+def tagged_branches(tables: FeedTables, dims: Dimensions, settings: ReportSettings) -> DataFrame:
+    """Rows of all branches, repeats kept, with the name of the branch in ``branch``."""
+    detail = F.when(F.col("system") == F.lit(POSITIONING_SYSTEM), F.lit("positioning_load")).otherwise(F.lit("wearable_load"))
+    return reduce(DataFrame.unionByName, (
+        detail_load(tables, dims, settings).withColumn("branch", detail),
+        load_totals(tables.wearable_periods, dims, settings, with_kind=True).withColumnRenamed(KIND, "branch"),
+        external_load_report(tables, dims).withColumn("branch", F.lit("external_load_report"))))
+
+
 def branch_counts(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Row count of each branch on its own and of the deduplicated report.
 
-    Every count is an aggregate over a lazy plan and the eight are unioned, so all
-    of them run as one Spark job.
+    Rows are grouped by all report columns, counting for each branch how many it gives:
+    the groups are the report's rows, and the sums are the branches'.
     """
-    dims = dimensions(tables, settings)
-    parts = [(name, branch(tables, name, dims, settings)) for name in BRANCHES]
-    parts.append(("player_load_report", player_load_report(tables, settings, dims)))
-    counted = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("branch"), "row_count")
-               for name, df in parts]
-    result = counted[0]
-    for df in counted[1:]:
-        result = result.unionByName(df)
-    return result
+    rows = tagged_branches(tables, dimensions(tables, settings), settings)
+    distinct = rows.groupBy(*REPORT_COLUMNS).agg(*(F.count_if(F.col("branch") == F.lit(name)).alias(f"rows_{name}") for name in BRANCHES))
+    return distinct.agg(*(F.coalesce(F.sum(f"rows_{name}"), F.lit(0)).alias(name) for name in BRANCHES),
+                        F.count(F.lit(1)).alias("player_load_report")).unpivot([], [*BRANCHES, "player_load_report"], "branch", "row_count")

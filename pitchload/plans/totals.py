@@ -16,6 +16,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchload.functions.labels import FRIENDLY, MATCH
 from pitchload.functions.metrics import relative_hr
@@ -97,8 +98,9 @@ def tagged_rows(wearable: DataFrame, kinds: Sequence[TotalsKind], settings: Repo
 
 
 def load_totals(wearable: DataFrame, dims: Dimensions, settings: ReportSettings,
-                kinds: Sequence[TotalsKind] = ALL_KINDS) -> DataFrame:
-    """Report rows of the requested kinds of totals.
+                kinds: Sequence[TotalsKind] = ALL_KINDS, with_kind: bool = False) -> DataFrame:
+    """Report rows of the requested kinds of totals; ``with_kind`` adds the name of each
+    row's kind as ``totals_kind``.
 
     Keys a kind does not group by are NULL for it, so they never split its groups.
     Groups are aggregated first and joined to the dimensions afterwards; with unique
@@ -121,7 +123,8 @@ def load_totals(wearable: DataFrame, dims: Dimensions, settings: ReportSettings,
     )
     joined = join_dimensions(grouped, dims)
     personal_max = F.col("personal_max_hr")
-    return conform(joined, REPORT, constants={
+    schema = T.StructType([*REPORT.fields, T.StructField(KIND, T.StringType())]) if with_kind else REPORT
+    return conform(joined, schema, constants={
         "exercise_name": _per_kind(kinds, lambda k: _label(k.exercise_name)),
         "exercise_part": _per_kind(kinds, lambda k: _label(k.exercise_part)),
         "system": F.lit("CAT"),

@@ -5,11 +5,13 @@ kinds of totals share one aggregation."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from pitchload.operators.enrich import DimensionKeyError
 from pitchload.plans import report
+from pitchload.plans.layout import laid_out_tables, optimize_sources
 from pitchload.plans.totals import ALL_KINDS, load_totals
 from pitchload.settings import DEFAULT_SETTINGS
 from pitchload.sources.tables import FeedTables
@@ -54,3 +56,15 @@ def test_totals_share_one_scan_and_one_aggregation(tables):
     assert plan.count("FileScan parquet") - plan.count("players.parquet") - plan.count("teams.parquet") \
         - plan.count("match_calendar.parquet") == 1
     assert plan.count("Generate explode") == 1
+
+
+def test_branches_are_counted_in_one_pass(tables):
+    plan = plan_text(report.branch_counts(tables))
+    assert 1 <= plan.count("wearable_periods.parquet") <= 3
+
+
+def test_a_slice_reads_only_the_folders_of_its_player(spark, tables, tmp_path):
+    copies = optimize_sources(spark, tables, str(tmp_path), prefix="sliced_")
+    player = tables.wearable_periods.first().player_id
+    plan = plan_text(report.player_slice(laid_out_tables(tables, copies), player, "2024-01-01", "2024-03-31"))
+    assert len(re.findall(rf"PartitionFilters: \[[^]]*\(player_id#\d+L? = {player}\)", plan)) == plan.count("PartitionFilters: [isnotnull(player_id") >= 5
