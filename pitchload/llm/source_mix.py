@@ -3,9 +3,11 @@
 Each document should occur ``target / size`` times of its source on average. The whole part
 of that is taken outright. The fraction is an inclusion probability, and the cube method
 moves these probabilities to 0 or 1 along directions that change neither the number of
-documents nor the number of words. That is done for blocks of documents side by side; each
-block leaves two or three undecided, which are gathered and moved on until one block is
-left for each source. What remains there is landed with the least error in words.
+documents nor the number of words. Long documents go first, each against all shorter ones
+together; if these cannot keep both numbers, only the words are kept. That is done for
+blocks of documents side by side; each block leaves two or three short ones undecided,
+which are gathered and moved on until one block is left for each source. What remains there
+is landed with the least error in words.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ from pitchload.llm.storage import stored, table
 from pitchload.llm.text import SPACE_CLASS
 
 BLOCK_ROWS = 20_000
+#: A document with more than this share of a block's words is long.
+LONG = 0.001
 NEAR = 1e-9
-UNITS = "source string, id long, size long, copies long, chance double, part long"
+UNITS = "source string, id long, size long, copies long, chance double, part long, blocks long"
 
 
 def word_count(text: Column) -> Column:
@@ -54,6 +58,43 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
                         F.least("most", F.col("weight") * F.coalesce(level, F.lit(0.0))).alias("target"))
 
 
+def reach(chance: np.ndarray, way: np.ndarray) -> tuple[float, float]:
+    """How far probabilities can go along a direction, and how far against it."""
+    moving = way != 0
+    chance, way = chance[moving], way[moving]
+    up, down = (1 - chance) / np.abs(way), chance / np.abs(way)
+    return np.where(way > 0, up, down).min(initial=np.inf), np.where(way > 0, down, up).min(initial=np.inf)
+
+
+def settle_long(chance: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Move the probabilities of long documents to 0 or 1, the longest first, and spread the
+    difference over those of all shorter ones. Among three documents a long one would hardly
+    move, and be left over. If the shorter ones can make up for only one outcome, that is taken."""
+    state = chance.copy()
+    order = np.argsort(-sizes, kind="stable")
+    for k, own in enumerate(order[:np.count_nonzero(sizes > LONG * sizes.sum())]):
+        while NEAR < state[own] < 1 - NEAR:
+            rest = order[k + 1:]
+            rest = rest[(state[rest] > NEAR) & (state[rest] < 1 - NEAR) & (sizes[rest] > 0)]
+            if not len(rest):
+                break
+            now, size, most = state[rest], sizes[rest], (1 - state[own], state[own])
+            room = np.minimum(now, 1 - now)
+            count, words, squares = room.sum(), room @ size, room @ size**2
+            spread = count * squares - words**2
+            way = room * (sizes[own] * words - squares + (words - sizes[own] * count) * size) / spread if spread > NEAR * count * squares else None
+            if way is None or any(far < need for far, need in zip(reach(now, way), most)):
+                way = room * (-sizes[own] / words)
+            far = reach(now, way)
+            up, down = np.minimum(far, most)
+            fits = far[0] >= most[0], far[1] >= most[1]
+            step = up if (fits[0] if fits[0] != fits[1] else rng.random() * (up + down) < down) else -down
+            state[rest] = now + step * way
+            state[own] += step
+            state[state < NEAR], state[state > 1 - NEAR] = 0, 1
+    return state
+
+
 def move(chance: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Move probabilities to 0 or 1 until no direction is left that keeps both their sum
     and the expected total size. Three units always have one: the null space of the two sums."""
@@ -90,7 +131,8 @@ def land(chance: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def balanced(units: DataFrame, blocks: int, seed: int) -> DataFrame:
-    """Decide all fractions. ``blocks`` is the number of blocks of the largest source."""
+    """Decide all fractions. ``blocks`` is the number of blocks of the largest source; each
+    row names that of its own, so that small sources stay whole."""
     settled = None
     while True:
         last = blocks <= 1
@@ -99,10 +141,11 @@ def balanced(units: DataFrame, blocks: int, seed: int) -> DataFrame:
             block = block.sort_values(["part", "id", "size"], kind="stable", ignore_index=True)
             rng = np.random.default_rng([seed, len(block), int(block["part"].iloc[0]) & 0xFFFFFFFF])
             sizes = block["size"].to_numpy(float)
-            chance = move(block["chance"].to_numpy(), sizes, rng)
-            return block.drop(columns="block").assign(chance=land(chance, sizes) if last else chance)
+            chance = move(settle_long(block["chance"].to_numpy(), sizes, rng), sizes, rng)
+            left = block["blocks"] * 3 // BLOCK_ROWS
+            return block.drop(columns="block").assign(chance=land(chance, sizes) if block["blocks"].iloc[0] <= 1 else chance, blocks=left)
 
-        moved = units.withColumn("block", F.pmod("part", F.lit(max(1, blocks)))).groupBy("source", "block").applyInPandas(flight, UNITS)
+        moved = units.withColumn("block", F.pmod("part", F.greatest("blocks", F.lit(1)))).groupBy("source", "block").applyInPandas(flight, UNITS)
         moved = moved if last else stored(moved, "mix")
         undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
         done = moved.filter(~undecided)
@@ -128,7 +171,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_co
     whole = F.floor(F.col("rate") + NEAR)
     units = (docs.join(named, same).withColumn("rate", rate)
              .select("source", "id", "size", whole.alias("copies"), F.greatest(F.col("rate") - whole, F.lit(0.0)).alias("chance"),
-                     F.xxhash64("id", F.lit(seed)).alias("part")))
+                     F.xxhash64("id", F.lit(seed)).alias("part"), (1 + F.floor(F.col("documents") / BLOCK_ROWS)).alias("blocks")))
     decided = balanced(units, 1 + largest // BLOCK_ROWS, seed)
     return decided.join(named, same).select("source", "id", "size", "source_size", "target", (F.col("copies") + F.col("chance").cast("long")).alias("copies"))
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -132,3 +133,22 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert target == pytest.approx(expect)
     assert all(abs(taken[s] - target[s]) <= 300 for s in size)
     assert source_mix.mix_sources(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_mix_meets_its_targets_beside_a_very_long_document(spark, monkeypatch, seed):
+    monkeypatch.setattr(source_mix, "BLOCK_ROWS", 700)
+    rng = random.Random(6)
+    rows = [(i, s, rng.randrange(100, 700)) for i, s in enumerate(["a"] * 500 + ["b"] * 2000 + ["c"] * 400)] + [(-1, "a", 20_000), (-2, "b", 50_000), (-3, "c", 20_000)]
+    taken, target = Counter(), {}
+    for r in source_mix.mix_sources(spark.createDataFrame(rows, "id long, source string, size long"), seed=seed).collect():
+        taken[r.source] += r.size * r.copies
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 0.003 * target[s] for s in target)
+
+
+def test_long_documents_keep_their_probability():
+    sizes = np.array([8_000.0, 4_000.0, *range(100, 700, 5)])
+    taken = [source_mix.settle_long(np.full(len(sizes), 0.3), sizes, np.random.default_rng(seed)) for seed in range(400)]
+    assert all(t @ sizes == pytest.approx(0.3 * sizes.sum()) and set(t[:2]) <= {0, 1} for t in taken)
+    assert np.mean(taken, axis=0)[:2] == pytest.approx([0.3, 0.3], abs=0.08)
