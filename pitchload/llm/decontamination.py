@@ -13,8 +13,10 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchload.llm.storage import table
@@ -153,7 +155,21 @@ def documents_with_test_items(spark: SparkSession, folder: str) -> DataFrame:
     return leaked_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
-def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no test item, with all their columns."""
-    leaks = leaked_items(docs, items).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+def holds_none(shared: Broadcast, least: float) -> Column:
+    """Whether ``text`` holds less than the share ``least`` of every item of a set."""
+    @F.pandas_udf("boolean")
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            clean = np.ones(len(texts), bool)
+            clean[[row for row, _, _ in shared.value.coverage(pa.array(texts, pa.large_string()), least)]] = False
+            yield pd.Series(clean)
+
+    return search(F.coalesce("text", F.lit("")))
+
+
+def clean_documents(docs: DataFrame, items: DataFrame, length: int = 5, least: float = 0.8) -> DataFrame:
+    """The documents that hold no test item, with all their columns. Each row is judged by
+    its own text, whatever its id."""
+    for own in item_sets(items, length):
+        docs = docs.filter(holds_none(docs.sparkSession.sparkContext.broadcast(own), least))
+    return docs

@@ -157,24 +157,29 @@ def with_importance(docs: DataFrame, ratios) -> DataFrame:
     return docs.withColumn("importance", score(F.coalesce("text", F.lit(""))))
 
 
+def text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def resampled(docs: DataFrame, labels: DataFrame, good: Column, seed: int = 11) -> DataFrame:
-    """Fit both models and draw the sample. Returns ``doc_id``, ``importance``, ``draw`` (with
-    noise) and ``kept`` of all rows.
+    """Fit both models and draw the sample. Returns ``doc_id``, ``text_hash``, ``importance``,
+    ``draw`` (with noise) and ``kept`` of all rows.
 
     k is the number of texts on the good side of the cut that held-out labels place. A null
-    text has importance zero. Without labels of both kinds every row is kept. Repeated rows
-    and rows without an id share the noise of their id; other columns are ignored.
+    text has importance zero. Without labels of both kinds every row is kept. Rows that
+    share an id share its noise; without an id, the text decides on it. Other columns are
+    ignored.
     """
     sample = labelled_sample(labels, good)
-    marked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+    marked = docs.select("doc_id", text_hash().alias("text_hash"), F.coalesce("text", F.lit("")).alias("text")).join(
         F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"), "left")
     ratios = docs.sparkSession.sparkContext.broadcast(fitted(marked.select("text", F.when(F.col("fits"), F.col("good").cast("int")).alias("label"))))
-    even = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**40)) + 0.5) / 2**40
+    even = (F.pmod(F.xxhash64(F.coalesce("doc_id", "text_hash"), F.lit(seed)), F.lit(2**40)) + 0.5) / 2**40
     scores = stored(with_importance(marked, ratios).drop("text").withColumn("draw", F.col("importance") - F.log(-F.log(even))), "importance")
     held_out = scores.filter("not fits").select("importance", "good").toPandas()  # at most SAMPLE_ROWS ids
     cut = best_cut(held_out["importance"].to_numpy(float), held_out["good"].to_numpy(bool))
     least = -np.inf if cut == -np.inf else kth_largest(scores, "draw", scores.filter(F.col("importance") >= cut).count())
-    return scores.select("doc_id", "importance", "draw", (F.col("draw") >= float(least)).alias("kept"))
+    return scores.select("doc_id", "text_hash", "importance", "draw", (F.col("draw") >= float(least)).alias("kept"))
 
 
 def is_good() -> Column:
@@ -184,10 +189,11 @@ def is_good() -> Column:
 
 def document_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of every document for the target of good, harmless text, and whether it is drawn."""
-    return resampled(table(spark, folder, "documents"), table(spark, folder, "labels"), is_good())
+    return resampled(table(spark, folder, "documents"), table(spark, folder, "labels"), is_good()).drop("text_hash")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are drawn, with all their columns."""
-    drawn = resampled(docs, labels, is_good()).filter("kept").select(F.col("doc_id").alias("drawn_id")).distinct()
-    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id")), "left_semi")
+    """The documents that are drawn, with all their columns. Rows with one id or none are
+    told apart by their text."""
+    drawn = resampled(docs, labels, is_good()).filter("kept").select(F.col("doc_id").alias("drawn_id"), F.col("text_hash").alias("drawn_text")).distinct()
+    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id")) & (text_hash() == F.col("drawn_text")), "left_semi")

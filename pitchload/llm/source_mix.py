@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchload.llm.storage import stored, table
+from pitchload.llm.storage import keyed, stored, table
 from pitchload.llm.text import SPACE_CLASS
 
 BLOCK_ROWS = 20_000
@@ -181,10 +181,12 @@ def sized(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is taken. Rows that share an id are
-    taken as often as the first of them."""
-    taken = mix_sources(sized(docs)).groupBy("id").agg(F.max("copies").cast("int").alias("copies")).filter("copies > 0")
-    rows = docs.join(taken.withColumnRenamed("id", "taken_id"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    """The documents of the mix, each row as often as it is taken. Of rows that are equal
+    throughout, one stands for all and is taken as often as they are together."""
+    own = keyed(docs, "row_key")
+    taken = (mix_sources(own.select("source", F.col("row_key").alias("id"), word_count(F.col("text")).alias("size")))
+             .groupBy(F.col("id").alias("row_key")).agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0"))
+    rows = own.dropDuplicates(["row_key"]).join(taken, "row_key")
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 

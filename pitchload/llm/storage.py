@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchload.sources.sinks import new_location, shared_workspace
 
@@ -37,6 +38,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def keyed(df: DataFrame, key: str) -> DataFrame:
+    """Add a hash of all columns, which tells rows apart that share an id or have none. Only
+    rows that are equal throughout share it. Nulls do not enter a hash, so their places do."""
+    return df.withColumn(key, F.xxhash64(*df.columns, *(F.col(c).isNull() for c in df.columns)))
+
+
 def one_task_each(files: DataFrame) -> DataFrame:
     """Spread rows that each name a file evenly over as many tasks."""
     return files.repartition(max(1, files.count()))

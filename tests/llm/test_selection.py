@@ -152,3 +152,35 @@ def test_long_documents_keep_their_probability():
     taken = [source_mix.settle_long(np.full(len(sizes), 0.3), sizes, np.random.default_rng(seed)) for seed in range(400)]
     assert all(t @ sizes == pytest.approx(0.3 * sizes.sum()) and set(t[:2]) <= {0, 1} for t in taken)
     assert np.mean(taken, axis=0)[:2] == pytest.approx([0.3, 0.3], abs=0.08)
+
+
+def test_rows_without_an_id_are_judged_by_themselves(spark):
+    rng = random.Random(7)
+    item = " ".join(f"q{i}" for i in range(40))
+    texts = [prose(rng, 60), item, prose(rng, 60), None]
+    docs = spark.createDataFrame([(i, t, "en", None, 1) for i in (None, 5) for t in texts], DOCS)
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert Counter((r.doc_id, r.text) for r in decontamination.clean_documents(docs, items).collect()) == Counter((i, t) for i in (None, 5) for t in texts if t != item)
+
+
+def test_poor_texts_without_an_id_are_dropped(spark):
+    rng = random.Random(8)
+    docs, labels = [], []
+    for i in range(700):
+        poor = i % 2 == 0
+        text = prose(rng, 80) + " awful rotten nasty" * (8 * poor)
+        docs.append((i if i < 600 else None, text, "bad" if poor else "good", None, 1))
+        labels += [(i, 1, int(poor))] * (i < 600)
+    kept = quality_classifier.good_documents(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    found = Counter(r.lang for r in kept.filter("doc_id is null").collect())
+    assert found["good"] >= 45 and found["bad"] <= 3
+
+
+def test_mix_takes_rows_without_an_id_one_by_one(spark):
+    rows = [(None, f"w{i} " * 10, "en", "ab"[i % 2], 1) for i in range(400)] + [(1, "same words", "en", "a", 1)] * 3
+    docs = spark.createDataFrame(rows, DOCS)
+    targets = {r.source: r.target for r in source_mix.source_targets(source_mix.sized(docs)).collect()}
+    taken = Counter()
+    for r in source_mix.mixed_documents(docs).collect():
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[s] - targets[s]) <= 10 for s in targets)
