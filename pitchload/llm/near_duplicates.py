@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchload.llm.components import components
-from pitchload.llm.storage import stored, table
+from pitchload.llm.storage import keyed, stored, table
 
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 8, dtype=np.uint64)
 CELL_ROWS = 100_000
@@ -130,6 +130,11 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, with all its columns."""
-    first = group_near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """One document of each near-duplicate group, with all its columns: that with the
+    smallest id, one without an id only if the group has no other. Among rows with one id a
+    hash of the row decides, and of rows that are equal throughout one stays."""
+    own = keyed(docs, "row_key")
+    groups = group_near_duplicates(own.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = groups.join(own.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id").agg(first.alias("row_key")).select("row_key")
+    return own.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)

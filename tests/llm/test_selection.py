@@ -184,3 +184,12 @@ def test_mix_takes_rows_without_an_id_one_by_one(spark):
     for r in source_mix.mixed_documents(docs).collect():
         taken[r.source] += len(r.text.split())
     assert all(abs(taken[s] - targets[s]) <= 10 for s in targets)
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(9)
+    a, b, c = (prose(rng, 200) for _ in range(3))
+    rows = [(3, a), (3, a), (None, a), (4, a), (None, b), (None, b), (None, b.title()), (None, c), (9, c), (9, c.upper())]
+    docs = spark.createDataFrame([(i, t, "en", None, 1) for i, t in rows], DOCS)
+    kept = near_duplicates.one_of_each_group(docs).collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in kept) == sorted([(a, 3), (b, None), (c, 9)])
