@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -30,7 +30,7 @@ from pitchload.llm.text import Fingerprints, blocks, byte_fingerprints, bytes_of
 BANDS, BAND_BINS = 40, 6
 BINS = BANDS * BAND_BINS
 BLOCK_BYTES, UNIT_SHINGLES = 1_000_000, 500_000
-SETS = "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>, shingles binary"
+BANDED = "doc_id long, row_a long, row_b long, n_shingles long, key_a long, key_b long, bands array<long>"
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, BAND_BINS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -94,26 +94,37 @@ def least_size(percent: int) -> int:
     return -(-percent // (100 - percent))
 
 
-def with_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Shingle set, its 128-bit key and the band keys of every text."""
+def in_blocks(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows in blocks of bounded size with the shingle sets of their texts."""
+    for batch in batches:
+        data, offsets = bytes_of(batch.column("text"))
+        for start, end in blocks(offsets, BLOCK_BYTES):
+            bounds = offsets[start:end + 1]
+            yield batch.slice(start, end - start), *shingle_sets(data[bounds[0]:bounds[-1]], bounds - bounds[0], shingle)
+
+
+def with_bands(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Size, 128-bit key and band keys of every text's shingle set."""
+    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, hashes, first in in_blocks(batches, shingle):
+            sizes = np.diff(first)
+            keys = [set_sums(mixed(hashes ^ np.uint64(salt)), first).view(np.int64) for salt in (1, 2)]
+            able = sizes >= least_size(percent)
+            bands = band_keys(signatures(hashes[np.repeat(able, sizes)], np.concatenate([[0], np.cumsum(sizes[able])])))
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(able * BANDS)]), pa.int32()), pa.array(bands.ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "row_a", "row_b")), pa.array(sizes, pa.int64()), *map(pa.array, keys), lists],
+                                             ["doc_id", "row_a", "row_b", "n_shingles", "key_a", "key_b", "bands"])
+
+    return rows.mapInArrow(banded, BANDED)
+
+
+def with_sets(rows: DataFrame, shingle: int) -> DataFrame:
+    """The shingle set of each ``node``'s text."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = bytes_of(batch.column("text"))
-            for start, end in blocks(offsets, BLOCK_BYTES):
-                bounds = offsets[start:end + 1]
-                hashes, first = shingle_sets(data[bounds[0]:bounds[-1]], bounds - bounds[0], shingle)
-                sizes = np.diff(first)
-                keys = [set_sums(mixed(hashes ^ np.uint64(salt)), first).view(np.int64) for salt in (1, 2)]
-                banded = sizes >= least_size(percent)
-                inner = np.repeat(banded, sizes)
-                bands = band_keys(signatures(hashes[inner], np.concatenate([[0], np.cumsum(sizes[banded])])))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id")[start:end], pa.array(sizes, pa.int64()), pa.array(keys[0]), pa.array(keys[1]),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(banded * BANDS)]), pa.int32()), pa.array(bands.ravel().view(np.int64))),
-                    pa.array([hashes[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())],
-                    ["doc_id", "n_shingles", "key_a", "key_b", "bands", "shingles"])
-
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(sets, SETS)
+        for batch, hashes, first in in_blocks(batches, shingle):
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([hashes[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], ["node", "shingles"])
+
+    return rows.select("node", "text").mapInArrow(sets, "node long, shingles binary")
 
 
 def joining_links(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -137,7 +148,13 @@ def joining_links(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray],
     return links
 
 
-def star_links(members: DataFrame, buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def comparable(percent: int) -> Column:
+    """Whether a text's set is near enough in size to that of its bucket's center."""
+    small, large = F.least("n_shingles", "center_size"), F.greatest("n_shingles", "center_size")
+    return (F.col("node") != F.col("center")) & (100 * small >= percent * large)
+
+
+def star_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare every text with the one that stands for its bucket, over their full sets."""
     @F.pandas_udf(BooleanType())
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -145,17 +162,15 @@ def star_links(members: DataFrame, buckets: DataFrame, sets: DataFrame, percent:
         shared, sizes = np.array(both, np.int64), (left.str.len() + right.str.len()).to_numpy(np.int64) // 8
         return pd.Series(100 * shared >= percent * (sizes - shared))
 
-    small, large = F.least("n_shingles", "center_size"), F.greatest("n_shingles", "center_size")
-    pairs = (members.join(buckets, "key").filter((F.col("node") != F.col("center")) & (100 * small >= percent * large))
-             .select("node", "center").distinct())
+    pairs = members.filter(comparable(percent)).select("node", "center").distinct()
     return (pairs.join(sets.withColumnRenamed("shingles", "own"), "node")
             .join(sets.select(F.col("node").alias("center"), F.col("shingles").alias("other")), "center")
             .filter(similar("own", "other")).select(F.col("node").alias("a"), F.col("center").alias("b")))
 
 
-def remaining_links(members: DataFrame, buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def remaining_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between texts of one bucket that the comparison with its center left apart."""
-    others = (members.join(buckets.select("key", "center"), "key").filter("node != center")
+    others = (members.filter("node != center")
               .join(groups, "node", "left").select("key", "node", "n_shingles", F.coalesce("root", "node").alias("group")))
     unsettled = (others.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.sum("n_shingles").alias("total"))
                  .filter("low < high").select("key", "total", (1 + F.floor(F.col("total") / UNIT_SHINGLES)).alias("parts")))
@@ -184,15 +199,19 @@ def group_similar_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) ->
     never names it, unless the group has no other. Rows with equal sets form one group,
     repeated rows included. Other columns are ignored; an empty table gives an empty one.
     """
-    texts = stored(with_sets(docs, shingle, percent).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row_a"), F.xxhash64(F.lit(1), "doc_id", "text").alias("row_b"))
+    texts = stored(with_bands(rows, shingle, percent).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     classes = stored(texts.filter("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("row").alias("node"), F.min("doc_id").alias("first")), "shingle-sets")
     own = texts.withColumnRenamed("row", "node").join(classes.select("node"), "node", "left_semi")
-    members = stored(own.select("node", "n_shingles", F.explode("bands").alias("key")), "bands")
-    buckets = stored(members.groupBy("key").agg(F.min("node").alias("center"), F.min_by("n_shingles", "node").alias("center_size"), F.count("*").alias("texts"))
+    banded = own.select("node", "n_shingles", F.explode("bands").alias("key"))
+    buckets = stored(banded.groupBy("key").agg(F.min("node").alias("center"), F.min_by("n_shingles", "node").alias("center_size"), F.count("*").alias("texts"))
                      .filter("texts > 1").drop("texts"), "buckets")
-    sets = texts.select(F.col("row").alias("node"), "shingles")
-    groups = stored(components(star_links(members, buckets, sets, percent)), "groups")
-    more = stored(remaining_links(members, buckets, groups, sets, percent), "links")
+    members = stored(banded.join(buckets, "key"), "buckets")
+    # Only texts that share a bucket are read again. Rows that are equal throughout give one set.
+    wanted = stored(own.join(members.select("node").distinct(), "node", "left_semi").select("node", "row_a", "row_b"), "buckets")
+    sets = stored(with_sets(rows.join(wanted, ["row_a", "row_b"]), shingle).dropDuplicates(["node"]), "shingle-sets")
+    groups = stored(components(star_links(members, sets, percent)), "groups")
+    more = stored(remaining_links(members, groups, sets, percent), "links")
     if not more.isEmpty():
         groups = components(more.unionAll(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     rooted = classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
