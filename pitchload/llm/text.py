@@ -82,11 +82,11 @@ def blocks(offsets: np.ndarray, size: int) -> list[tuple[int, int]]:
     return found
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the number of the first word of each text
+def word_bounds(data: np.ndarray, offsets: np.ndarray, separates: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words between bytes that separate them, and the number of the first word of each text
     (with the total as last entry). No word crosses from one text into the next."""
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~IS_SPACE[data]
+    solid[1:-1] = ~separates[data]
     first, last = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
     first[inner] = solid[inner + 1]
