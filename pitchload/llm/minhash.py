@@ -135,9 +135,8 @@ def joining_links(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray],
     owners, begins = owner[order], np.searchsorted(hashes, hashes, "left", sorter=order)
     ends = np.searchsorted(hashes, hashes, "right", sorter=order)
     links, groups, first = [], groups.copy(), np.cumsum(sizes) - sizes
-    for i in range(len(sets)):
-        if (groups == groups[i]).all():
-            continue
+    names, members = np.unique(groups, return_counts=True)
+    for i in np.flatnonzero(groups != names[members.argmax()]):  # a link between groups has an end outside the largest
         begin, end = begins[first[i]:first[i] + sizes[i]], ends[first[i]:first[i] + sizes[i]]
         spans = end - begin
         shared = np.bincount(owners[np.arange(spans.sum()) + np.repeat(begin - np.cumsum(spans) + spans, spans)], minlength=len(sets))
@@ -172,8 +171,10 @@ def remaining_links(members: DataFrame, groups: DataFrame, sets: DataFrame, perc
     """Links between texts of one bucket that the comparison with its center left apart."""
     others = (members.filter("node != center")
               .join(groups, "node", "left").select("key", "node", "n_shingles", F.coalesce("root", "node").alias("group")))
-    unsettled = (others.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.sum("n_shingles").alias("total"))
-                 .filter("low < high").select("key", "total", (1 + F.floor(F.col("total") / UNIT_SHINGLES)).alias("parts")))
+    unsettled = (others.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.sum("n_shingles").alias("total"),
+                                           F.bit_xor(F.xxhash64("node")).alias("texts"))
+                 .filter("low < high").groupBy("texts", "total").agg(F.min("key").alias("key"))  # buckets of the same texts count once
+                 .select("key", "total", (1 + F.floor(F.col("total") / UNIT_SHINGLES)).alias("parts")))
     cells = 1 + (unsettled.agg(F.sum(F.col("total") * F.col("parts"))).first()[0] or 0) // (4 * UNIT_SHINGLES)
     part = F.pmod(F.xxhash64("node"), "parts")
     # A large bucket is cut into parts, and each two of them meet in one unit.
@@ -207,9 +208,12 @@ def group_similar_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) ->
     buckets = stored(banded.groupBy("key").agg(F.min("node").alias("center"), F.min_by("n_shingles", "node").alias("center_size"), F.count("*").alias("texts"))
                      .filter("texts > 1").drop("texts"), "buckets")
     members = stored(banded.join(buckets, "key"), "buckets")
-    # Only texts that share a bucket are read again. Rows that are equal throughout give one set.
+    # Only texts that share a bucket are read again.
     wanted = stored(own.join(members.select("node").distinct(), "node", "left_semi").select("node", "row_a", "row_b"), "buckets")
-    sets = stored(with_sets(rows.join(wanted, ["row_a", "row_b"]), shingle).dropDuplicates(["node"]), "shingle-sets")
+    sets = with_sets(rows.join(wanted, ["row_a", "row_b"]), shingle)
+    if not texts.groupBy("row_a", "row_b").count().filter("count > 1").isEmpty():
+        sets = sets.dropDuplicates(["node"])  # rows that are equal throughout give one set
+    sets = stored(sets, "shingle-sets")
     groups = stored(components(star_links(members, sets, percent)), "groups")
     more = stored(remaining_links(members, groups, sets, percent), "links")
     if not more.isEmpty():
