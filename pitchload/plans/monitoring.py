@@ -23,9 +23,10 @@ ACUTE_DAYS, CHRONIC_DAYS = 7, 28
 
 
 def delivered_once(tables: FeedTables) -> FeedTables:
-    """The feeds without rows that were delivered again."""
-    return tables.with_tables(positioning=tables.positioning.distinct(),
-                              wearable_periods=tables.wearable_periods.dropDuplicates(["table_row_skey"]),
+    """The feeds' valid rows, each counted once however often it was delivered. Copies are
+    alike, so rows are filtered first, which reaches the scan."""
+    return tables.with_tables(positioning=filter_valid(tables.positioning, STRICT_ALLOWED).distinct(),
+                              wearable_periods=filter_valid(tables.wearable_periods, WEARABLE_ALLOWED).dropDuplicates(["table_row_skey"]),
                               external_load=tables.external_load.dropDuplicates(["id"]))
 
 
@@ -57,7 +58,7 @@ def acute_chronic_load_ratio(tables: FeedTables, settings: ReportSettings = DEFA
     the player's first and last session. A player has one row a day before the windows are
     summed, so a window never holds more than 28."""
     dims, wearable = dimensions(tables, settings), delivered_once(tables).wearable_periods
-    kept = join_dimensions(filter_valid(wearable, WEARABLE_ALLOWED), dims, offsets=False)
+    kept = join_dimensions(wearable, dims, offsets=False)
     daily = kept.groupBy("player_id", "session_date").agg(F.coalesce(F.sum("total_distance"), F.lit(0.0)).alias("distance"))
     span = daily.groupBy("player_id").agg(F.explode(F.sequence(F.min("session_date"), F.max("session_date"))).alias("session_date"))
     days = Window.partitionBy("player_id").orderBy(F.unix_date("session_date"))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchload.operators.numbering import numbered
+
 
 class TableExistsError(RuntimeError):
     """A table meant to be created once already exists."""
@@ -114,17 +116,39 @@ def create_table_as(spark: SparkSession, df: DataFrame, name: str, location: str
     return spark.table(name)
 
 
-def publish_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
-                  partition_by: Sequence[str] = ()) -> DataFrame:
-    """Point catalog table ``name`` at ``location``, replacing an earlier entry. Partition
-    columns come last in the table."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+def _define_table(spark: SparkSession, name: str, location: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
     if partition_by:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'")
         spark.catalog.recoverPartitions(name)
     else:
         spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+
+
+def publish_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
+                  partition_by: Sequence[str] = ()) -> DataFrame:
+    """Point catalog table ``name`` at ``location``, replacing an earlier entry. Partition
+    columns come last in the table.
+
+    The new entry is complete under a name of its own before the two change places, and the
+    earlier one comes back if that fails. Dropping it leaves its files alone. If the catalog
+    owns them, it stays under the name ``<name>_before_<version>`` instead.
+    """
+    version = uuid.uuid4().hex[:12]
+    staged, before = f"{name}_new_{version}", f"{name}_before_{version}"
+    _define_table(spark, staged, location, schema, partition_by)
+    replaced = spark.catalog.tableExists(name)
+    if replaced:
+        owned = spark.catalog.getTable(name).tableType == "MANAGED"
+        spark.sql(f"ALTER TABLE {name} RENAME TO {before}")
+    try:
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    except Exception:
+        if replaced:
+            spark.sql(f"ALTER TABLE {before} RENAME TO {name}")
+        raise
+    if replaced and not owned:
+        spark.sql(f"DROP TABLE {before}")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -160,13 +184,20 @@ def write_partitioned(df: DataFrame, target: str, by: str, time_col: str,
 
 
 def compact_files(df: DataFrame, target: str, by: str, time_col: str, rows_per_file: int) -> None:
-    """Rewrite a table into few large files: at most ``rows_per_file`` rows per file,
-    every row kept.
+    """Rewrite a table into the fewest files of at most ``rows_per_file`` rows for each ``by``
+    value, every row kept: one file where the rows fit, slices of time where they don't.
 
-    One count sizes the rewrite to about ``rows_per_file`` rows per task, and range
-    partitioning on (``by``, ``time_col``) packs small players into one task each (one
-    file per player folder) while a large player is cut into time slices.
+    Rows are counted for each value. Only those of values that need several files are numbered
+    by time, which stores them once more beside ``target``.
     """
-    rows = df.count()
-    partitions = max(1, -(-rows // rows_per_file))
-    write_partitioned(df, target, by, time_col, max_records_per_file=rows_per_file, partitions=partitions)
+    sizes = df.groupBy(F.col(by).alias("value")).agg(F.count("*").alias("rows")).filter(F.col("rows") > rows_per_file)
+    rows = df.withColumn("slice", F.lit(0).cast("long"))
+    if not sizes.isEmpty():
+        large = df[by].eqNullSafe(sizes["value"])
+        counted = numbered(df.join(sizes, large, "left_semi"), by, [time_col], f"{target}-by-time")
+        files = F.ceil(F.col("rows_in_group") / rows_per_file)
+        cut = counted.withColumn("slice", F.floor(F.col("row_in_group") * files / F.col("rows_in_group")))
+        rows = df.join(sizes, large, "left_anti").withColumn("slice", F.lit(0).cast("long")).unionByName(cut.select(*df.columns, "slice"))
+    tasks = max(1, -(-df.count() // max(ROWS_PER_TASK, rows_per_file)))
+    whole = rows.repartition(tasks, by, "slice").sortWithinPartitions(by, "slice", time_col).drop("slice")
+    write_parquet(whole, target, [by], rows_per_file)

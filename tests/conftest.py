@@ -16,6 +16,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="pitchload-tests-"))
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pitchload-tests-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")

@@ -10,7 +10,7 @@ import re
 import pytest
 
 from pitchload.operators.enrich import DimensionKeyError
-from pitchload.plans import report
+from pitchload.plans import monitoring, report
 from pitchload.plans.layout import laid_out_tables, optimize_sources
 from pitchload.plans.totals import ALL_KINDS, load_totals
 from pitchload.settings import DEFAULT_SETTINGS
@@ -68,3 +68,9 @@ def test_a_slice_reads_only_the_folders_of_its_player(spark, tables, tmp_path):
     player = tables.wearable_periods.first().player_id
     plan = plan_text(report.player_slice(laid_out_tables(tables, copies), player, "2024-01-01", "2024-03-31"))
     assert len(re.findall(rf"PartitionFilters: \[[^]]*\(player_id#\d+L? = {player}\)", plan)) == plan.count("PartitionFilters: [isnotnull(player_id") >= 5
+
+
+def test_quality_filter_reaches_the_scans_of_load_monitoring(tables):
+    for plan in map(plan_text, (monitoring.acute_chronic_load_ratio(tables), monitoring.match_day_load_profile(tables))):
+        scans = [line for line in plan.splitlines() if "wearable_periods.parquet" in line]
+        assert scans and all("In(exclude_flag, [0,2])" in line for line in scans)

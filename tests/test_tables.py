@@ -82,16 +82,42 @@ def test_cluster_by_time_files_do_not_overlap(spark, inputs):
             assert end < start, folder
 
 
-def test_compact_files_caps_rows_per_file(spark, inputs):
+@pytest.mark.parametrize("limit", [5, 40, 1_000])
+def test_compact_files_gives_each_player_the_fewest_files(spark, monkeypatch, data_dir, limit):
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 300)
+    feed = FeedTables.from_parquet_dir(spark, os.path.join(data_dir, "sf0.01")).wearable_periods
+    busy = feed.filter("player_id % 5 = 0").withColumn("player_id", F.lit(-1).cast("long"))  # one player with a fifth of all rows
+    feed = feed.unionByName(busy)
     target = sinks.new_location(sinks.shared_workspace(spark), "compact_test")
-    sinks.compact_files(inputs.wearable_periods, target, "player_id", "loaded_at", rows_per_file=100)
-    copy = sinks.read_parquet(spark, target, INPUT_SCHEMAS["wearable_periods"])
-    assert bag(copy) == bag(inputs.wearable_periods)
-    files = glob.glob(os.path.join(local_path(target), "player_id=*", "*.parquet"))
-    assert max(pq.ParquetFile(f).metadata.num_rows for f in files) <= 100
-    loose = sinks.new_location(sinks.shared_workspace(spark), "loose_test")
-    inputs.wearable_periods.repartition(16).write.partitionBy("player_id").parquet(loose)
-    assert len(files) < len(glob.glob(os.path.join(local_path(loose), "player_id=*", "*.parquet")))
+    sinks.compact_files(feed, target, "player_id", "loaded_at", rows_per_file=limit)
+    assert bag(sinks.read_parquet(spark, target, INPUT_SCHEMAS["wearable_periods"])) == bag(feed)
+    rows = {r.player_id: r["count"] for r in feed.groupBy("player_id").count().collect()}
+    for player, count in rows.items():
+        files = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{local_path(target)}/player_id={player}/*.parquet")]
+        assert max(files) <= limit and len(files) == -(-count // limit)
+
+
+def test_a_failed_replacement_keeps_the_table(spark, monkeypatch, inputs):
+    base = sinks.shared_workspace(spark)
+    sinks.replace_table(spark, inputs.rpe_answers, "kept_test", base)
+    run = spark.sql
+
+    def failing(statement, *args, **kwargs):
+        if "_new_" in statement and "RENAME" in statement:
+            raise RuntimeError("catalog is away")
+        return run(statement, *args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="away"):
+        patch.setattr(type(spark), "sql", lambda self, *args, **kwargs: failing(*args, **kwargs))
+        sinks.replace_table(spark, inputs.rpe_answers.limit(1), "kept_test", base)
+    assert bag(spark.table("kept_test")) == bag(inputs.rpe_answers)
+
+
+def test_replacing_a_table_that_the_catalog_owns_keeps_its_rows(spark, inputs):
+    inputs.teams.write.saveAsTable("owned_test")
+    found = sinks.replace_table(spark, inputs.teams.limit(3), "owned_test", sinks.shared_workspace(spark))
+    before = [t.name for t in spark.catalog.listTables() if t.name.startswith("owned_test_before_")]
+    assert found.count() == 3 and bag(spark.table(before[0])) == bag(inputs.teams)
 
 
 @pytest.mark.parametrize("multi_line", [False, True])
