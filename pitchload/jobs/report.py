@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from pitchload.operators.enrich import DIMENSION_KEYS
 from pitchload.operators.preview import preview_rows
-from pitchload.plans import report
+from pitchload.plans import refresh, report
 from pitchload.plans.layout import laid_out_tables, optimize_sources
 from pitchload.sources.sinks import new_location, replace_table, shared_workspace
 from pitchload.sources.tables import FeedTables
 
 REPLICATION_COPIES = 21
 PREVIEW_ROWS = 20
+# Rows that came on this date or later count as late.
+LATE_SINCE = "2025-06-01"
+REFRESHED_TABLE = "current_load_report"
 # The quarter the per-player slice covers.
 SLICE_START, SLICE_END = "2024-01-01", "2024-03-31"
 
@@ -114,6 +117,15 @@ def publish_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_from_tables(spark, {name: f"club_{name}" for name, _ in tables.items()}, "club_load_report")
 
 
+def refresh_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the report of the rows that came before June 2025, bring it up to date with those
+    that came later, and list the report rows that this removed or added."""
+    tables, base = _tables(spark, source_dir), new_location(shared_workspace(spark), "refreshed")
+    early, late = refresh.split_by_arrival(tables, LATE_SINCE)
+    refresh.store_report(spark, report.player_load_report(early), REFRESHED_TABLE, base)
+    return refresh.refresh_report(spark, REFRESHED_TABLE, tables, late, base)
+
+
 def busiest_player(tables: FeedTables) -> int | None:
     """The player with the most wearable rows (ties: smallest id). One grouped
     aggregate; only its top row reaches the driver."""
