@@ -133,8 +133,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, with all its columns: that with the
     smallest id, one without an id only if the group has no other. Among rows with one id a
     hash of the row decides, and of rows that are equal throughout one stays."""
-    own = keyed(docs, "row_key")
-    groups = group_near_duplicates(own.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    own = keyed(docs)
+    groups = group_near_duplicates(own.select(F.col("row_key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("row_key"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = groups.join(own.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id").agg(first.alias("row_key")).select("row_key")
-    return own.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    kept = groups.join(own.select("row_key", "row.doc_id").distinct(), "row_key").groupBy("component_id").agg(first.alias("row_key")).select("row_key")
+    return own.join(kept, "row_key", "left_semi").dropDuplicates(["row_key", "row_check"]).select("row.*")

@@ -196,4 +196,5 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are drawn, with all their columns. Rows with one id or none are
     told apart by their text."""
     drawn = resampled(docs, labels, is_good()).filter("kept").select(F.col("doc_id").alias("drawn_id"), F.col("text_hash").alias("drawn_text")).distinct()
-    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id")) & (text_hash() == F.col("drawn_text")), "left_semi")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", text_hash().alias("text_hash"))
+    return rows.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id")) & (F.col("text_hash") == F.col("drawn_text")), "left_semi").select("row.*")

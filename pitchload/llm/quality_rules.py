@@ -64,25 +64,28 @@ def repeated_words(windows: Column) -> Column:
 
 def measured(df: DataFrame, text: str = "text") -> DataFrame:
     """Add the struct ``quality`` with the counts that the rules use."""
+    own = "quality_"
+    while any(c.lower().startswith(own) for c in df.columns):
+        own = f"_{own}"  # names of columns in between, which the table may not have
     whole = F.coalesce(F.col(text), F.lit(""))
     stop = rf"(?<![^\x20\x09-\x0D])(?:{'|'.join(STOP_WORDS)})(?![^\x20\x09-\x0D])"
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    split = df.withColumns({"quality_words": F.array_remove(F.split(whole, SPACE_CLASS + "+"), ""), "quality_lines": lines})
-    words = F.col("quality_words")
+    split = df.withColumns({own + "words": F.array_remove(F.split(whole, SPACE_CLASS + "+"), ""), own + "lines": lines})
+    words = F.col(own + "words")
     count = F.greatest(F.size(words) - 2, F.lit(0))
     windows = F.arrays_zip(
         F.arrays_zip(F.slice(words, 1, count), F.slice(words, 2, count), F.slice(words, 3, count)).alias("words"),
         F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>")).alias("place"))
     counts = {
         "n_words": F.size(words), "word_chars": F.length(F.array_join(words, "")), "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)),
-        "n_lines": F.size("quality_lines"), "n_dup_lines": F.size("quality_lines") - F.size(F.array_distinct("quality_lines")),
+        "n_lines": F.size(own + "lines"), "n_dup_lines": F.size(own + "lines") - F.size(F.array_distinct(own + "lines")),
         "n_stop_words": F.regexp_count(whole, F.lit(stop)),
     }
     # Sorted in a projection of its own, and named twice below so that it stays one: within a lambda's
     # arguments Spark would interpret the sort instead of compiling it.
-    counted = split.select(*df.columns, *(v.cast("long").alias(f"quality_{k}") for k, v in counts.items()), F.sort_array(windows).alias("quality_windows"))
-    repeats = F.when(F.size("quality_windows") > 0, repeated_words(F.col("quality_windows"))).otherwise(0)
-    quality = F.struct(*(F.col(f"quality_{k}").alias(k) for k in counts), repeats.cast("long").alias("n_repeat_words"))
+    counted = split.select(*df.columns, *(v.cast("long").alias(own + k) for k, v in counts.items()), F.sort_array(windows).alias(own + "windows"))
+    repeats = F.when(F.size(own + "windows") > 0, repeated_words(F.col(own + "windows"))).otherwise(0)
+    quality = F.struct(*(F.col(own + k).alias(k) for k in counts), repeats.cast("long").alias("n_repeat_words"))
     return counted.select(*(c for c in df.columns if c.lower() != "quality"), quality.alias("quality"))
 
 

@@ -183,11 +183,11 @@ def sized(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each row as often as it is taken. Of rows that are equal
     throughout, one stands for all and is taken as often as they are together."""
-    own = keyed(docs, "row_key")
-    taken = (mix_sources(own.select("source", F.col("row_key").alias("id"), word_count(F.col("text")).alias("size")))
+    own = keyed(docs)
+    taken = (mix_sources(own.select("row.source", F.col("row_key").alias("id"), word_count(F.col("row.text")).alias("size")))
              .groupBy(F.col("id").alias("row_key")).agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0"))
-    rows = own.dropDuplicates(["row_key"]).join(taken, "row_key")
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    rows = own.dropDuplicates(["row_key", "row_check"]).join(taken, "row_key")
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
