@@ -28,7 +28,7 @@ from pitchload.llm.text import Fingerprints, blocks, byte_fingerprints, bytes_of
 LONGEST, OVERLAP = 4, 3
 # One in so many windows of three words is a trigger.
 TRIGGER = np.uint64(16)
-BLOCK_BYTES, SHARD_BYTES, RANGE_BYTES = 1_000_000, 8_000_000, 8_000_000
+BLOCK_BYTES, SHARD_BYTES, RANGE_BYTES = 2_000_000, 2_000_000, 8_000_000
 ENDS_PIECE = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 SEPARATES = ENDS_PIECE | np.isin(np.arange(256), [9, 32])
 _ENTRY = 18  # bytes of one count that is sent: key, second key, count
@@ -64,18 +64,16 @@ def parsed(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np.ndarr
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of all texts with how often each occurs in a batch of rows."""
+    """Chunks of all texts with how often each occurs in a block of rows."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = bytes_of(batch.column("text"))
-            found = []
             for start, end in blocks(offsets, BLOCK_BYTES):
                 bounds = offsets[start:end + 1]
                 texts, owner = parsed(data[bounds[0]:bounds[-1]], bounds - bounds[0])
-                found.append(pa.table({"lang": batch.column("lang").take(pa.array(owner + start)), "chunk": pa.array(texts, pa.binary())}))
-            if found:
-                counted = pa.concat_tables(found).group_by(["lang", "chunk"]).aggregate([([], "count_all")])
-                yield from counted.select(["lang", "chunk", "count_all"]).rename_columns(["lang", "chunk", "n"]).to_batches()
+                found = pa.table({"lang": batch.column("lang").take(pa.array(owner + start)), "chunk": pa.array(texts, pa.binary())})
+                counted = found.group_by(["lang", "chunk"]).aggregate([([], "count_all")]).select(["lang", "chunk", "count_all"])
+                yield from counted.rename_columns(["lang", "chunk", "n"]).to_batches()
 
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(parse, "lang string, chunk binary, n long")
 
