@@ -9,12 +9,15 @@ number of ids before each, the running sum over their sizes.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,15 +30,46 @@ NULL_ID = -2**63
 REMEMBERED, REMEMBERED_BYTES = 700_000, 64
 
 
+def piece_pattern(definition: dict) -> regex.Pattern | None:
+    """How a tokenizer cuts lower-case ASCII words into pieces that its model takes as they
+    are. None if its definition has other steps than those known to leave such words alone."""
+    normalizers = (definition.get("normalizer") or {}).get("normalizers", [])
+    steps = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    plain = [x["type"] for x in normalizers if x.get("pattern") != {"Regex": r"\s+"}] == ["NFC", "Lowercase"]
+    if plain and [x["type"] for x in steps] == ["Split", "ByteLevel"] and steps[0]["invert"] and not (steps[1]["use_regex"] or steps[1]["add_prefix_space"]):
+        return regex.compile(steps[0]["pattern"]["Regex"])
+    return None
+
+
 class WordEncoder:
     """Ids of texts under a tokenizer that drops white space, so that each word has the
-    same ids wherever it stands. Words repeat a lot and are encoded once."""
+    same ids wherever it stands. Words repeat a lot and are encoded once, and so are the
+    pieces of ASCII words; all other words go through the whole tokenizer."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        parsed = json.loads(definition)
+        self.pieces, self.pattern = {}, piece_pattern(parsed)
+        special = {token["content"][0] for token in parsed["added_tokens"]}  # such a word may hold a special string
+        self.simple = re.compile("[" + "".join(re.escape(chr(c)) for c in range(33, 127) if chr(c) not in special) + "]+")
+
+    def piece_ids(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = self.pieces[piece] = np.array([token.id for token in self.tokenizer.model.tokenize(piece)], self.dtype).tobytes()
+        return ids
+
+    def new_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words that are not remembered."""
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        simple = [self.pattern is not None and len(w) <= REMEMBERED_BYTES and self.simple.fullmatch(w) is not None for w in words]
+        others = iter(self.tokenizer.encode_batch_fast([w for w, x in zip(words, simple) if not x], add_special_tokens=False))
+        return [b"".join(map(self.piece_ids, self.pattern.findall(w.lower()))) if x else np.array(next(others).ids, self.dtype).tobytes()
+                for w, x in zip(words, simple)]
 
     def encode(self, text: str) -> bytes:
         words = text.encode().split()
@@ -44,8 +78,7 @@ class WordEncoder:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             new = list({word for word, ids in zip(words, found) if ids is None})
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            ids = {word: np.array(x.ids, self.dtype).tobytes() for word, x in zip(new, encoded)}
+            ids = dict(zip(new, self.new_ids([w.decode() for w in new])))
             found = [ids[word] if known is None else known for word, known in zip(words, found)]
             self.known.update((word, x) for word, x in ids.items() if len(word) <= REMEMBERED_BYTES)
         return b"".join(found)
