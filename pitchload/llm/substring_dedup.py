@@ -136,7 +136,8 @@ def byte_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> Windows:
     starts = np.flatnonzero(new)
     low, high = inside[starts], inside[np.append(starts[1:], len(inside)) - 1] + 1
     content = prints.of(low, high + length - 1)
-    return Windows(low, high, hashes[anchors[starts]], mixed(content ^ (anchors[starts] - low).astype(np.uint64)),
+    # Anchors are the least hashes, so they are spread again before ranges of them are dealt out.
+    return Windows(low, high, mixed(hashes[anchors[starts]]), mixed(content ^ (anchors[starts] - low).astype(np.uint64)),
                    np.zeros(len(low), np.uint64), lambda at: prints.of(at, at + length))
 
 
