@@ -9,7 +9,8 @@ the shards then settle all windows:
    hold the same pair, all windows of the run are repeated at once. Where an anchor
    occurs once, none is.
 2. Only runs whose anchor occurs with differing contents are still open. One shard per
-   content sends the fingerprints of their single windows.
+   content sends the fingerprints of their single windows, each with its anchor: two
+   windows only count as equal if both agree.
 3. The answers come back to the shards, which mark what is repeated.
 
 What is sent are sorted arrays of 64-bit keys, cut by key range; the tasks that merge
@@ -109,8 +110,8 @@ def merge_runs(sent: pa.Table, by_owner: bool) -> pa.Table:
 
 def merge_windows(sent: pa.Table, by_owner: bool) -> pa.Table:
     """Bit 1: the window is repeated."""
-    prints, owner = gathered(sent, 2)
-    return answered(sent, 2, later(owner, *grouped(prints), by_owner))
+    prints, anchor, owner = gathered(sent, 3)
+    return answered(sent, 3, later(owner, *grouped(prints, anchor), by_owner))
 
 
 def distinct_runs(own: Windows, by_owner: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,20 +124,20 @@ def distinct_runs(own: Windows, by_owner: bool) -> tuple[np.ndarray, np.ndarray,
 
 
 def open_windows(own: Windows, codes: np.ndarray, group: np.ndarray, chosen: np.ndarray, least: np.ndarray,
-                 by_owner: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that are sent singly, and their owners. A copy within the shard adds none."""
+                 by_owner: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that are sent singly, their anchors and owners. A copy within the shard adds none."""
     runs = np.flatnonzero(own.owner == least[group]) if by_owner else np.sort(chosen)
     runs = runs[codes[group[runs]] & 2 > 0]
     sizes = own.high[runs] - own.low[runs]
     steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return np.repeat(own.low[runs], sizes) + steps, np.repeat(own.owner[runs], sizes)
+    return np.repeat(own.low[runs], sizes) + steps, np.repeat(own.anchor[runs], sizes), np.repeat(own.owner[runs], sizes)
 
 
-def distinct_windows(positions: np.ndarray, owners: np.ndarray, prints: np.ndarray):
-    """Distinct fingerprints in order, the least owner of each, and the group of every window."""
-    order, starts, group = grouped(prints)
+def distinct_windows(prints: np.ndarray, anchors: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct windows by fingerprint and anchor, the least owner of each, and the group of every window."""
+    order, starts, group = grouped(prints, anchors)
     least = np.minimum.reduceat(owners[order], starts) if len(order) else owners
-    return prints[order[starts]], least, group
+    return prints[order[starts]], anchors[order[starts]], least, group
 
 
 def mark_repeats(df: DataFrame, id_column: str, text: str, windows: Callable[[pa.Table], Windows],
@@ -151,7 +152,7 @@ def mark_repeats(df: DataFrame, id_column: str, text: str, windows: Callable[[pa
     """
     size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards, ranges = 1 + size // SHARD_BYTES, 1 + size // RANGE_BYTES
-    docs = df.withColumn("shard", F.pmod(F.xxhash64(id_column), F.lit(shards)))
+    docs = df.withColumn("shard", F.pmod(F.xxhash64(id_column, text), F.lit(shards)))  # ids may be null or repeat
 
     def send_runs(shard: pa.Table) -> pa.Table:
         own = windows(shard)
@@ -162,20 +163,19 @@ def mark_repeats(df: DataFrame, id_column: str, text: str, windows: Callable[[pa
         own = windows(shard)
         chosen, group, least = distinct_runs(own, by_owner)
         codes = codes_of(answers, 1)
-        positions, owners = open_windows(own, codes, group, chosen, least, by_owner)
-        prints = own.prints(positions)
-        return own, codes, group, least, positions, owners, prints
+        positions, anchors, owners = open_windows(own, codes, group, chosen, least, by_owner)
+        return own, codes, group, least, positions, own.prints(positions), anchors, owners
 
     def send_windows(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        *_, positions, owners, prints = settle(shard, answers)
-        keys, least, group = distinct_windows(positions, owners, prints)
+        *_, positions, prints, anchors, owners = settle(shard, answers)
+        keys, names, least, group = distinct_windows(prints, anchors, owners)
         if repeats_within:
             least = np.zeros(len(keys), np.uint64)
             least[group[repeats_within(shard, positions, prints)]] = 1
-        return dealt(shard["shard"][0].as_py() if len(shard) else 0, ranges, 2, keys, least)
+        return dealt(shard["shard"][0].as_py() if len(shard) else 0, ranges, 2, keys, names, least)
 
     def mark(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        own, codes, group, least, positions, owners, prints = settle(shard, answers)
+        own, codes, group, least, positions, prints, anchors, owners = settle(shard, answers)
         whole = codes[group] & 1 > 0
         if by_owner:
             whole |= own.owner > least[group]
@@ -184,7 +184,7 @@ def mark_repeats(df: DataFrame, id_column: str, text: str, windows: Callable[[pa
         np.add.at(change, own.high[whole], -1)
         repeated = np.cumsum(change) > 0
         if len(positions):
-            _, least, group = distinct_windows(positions, owners, prints)
+            *_, least, group = distinct_windows(prints, anchors, owners)
             single = codes_of(answers, 2)[group] & 1 > 0
             if by_owner:
                 single |= owners > least[group]

@@ -20,7 +20,8 @@ from pitchload.llm.text import byte_fingerprints, bytes_of, mixed
 
 #: Bytes of the strings of which each window takes the one with the least hash as anchor.
 ANCHOR_BYTES = 32
-_PLACE_BITS = 28
+#: A column of text in a task holds fewer than 2^31 bytes.
+_PLACE_BITS = 31
 
 
 def _first_eight(data: np.ndarray) -> np.ndarray:
