@@ -202,14 +202,16 @@ def group_similar_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) ->
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row_a"), F.xxhash64(F.lit(1), "doc_id", "text").alias("row_b"))
     texts = stored(with_bands(rows, shingle, percent).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
-    classes = stored(texts.filter("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("row").alias("node"), F.min("doc_id").alias("first")), "shingle-sets")
-    own = texts.withColumnRenamed("row", "node").join(classes.select("node"), "node", "left_semi")
-    banded = own.select("node", "n_shingles", F.explode("bands").alias("key"))
+    # One text of each set stands for all, and takes its bands along.
+    one = F.min_by(F.struct("row_a", "row_b", "n_shingles", "bands"), "row")
+    classes = stored(texts.filter("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("row").alias("node"), F.min("doc_id").alias("first"), one.alias("one"))
+                     .select("key_a", "key_b", "node", "first", "one.*"), "shingle-sets")
+    banded = classes.select("node", "n_shingles", F.explode("bands").alias("key"))
     buckets = stored(banded.groupBy("key").agg(F.min("node").alias("center"), F.min_by("n_shingles", "node").alias("center_size"), F.count("*").alias("texts"))
                      .filter("texts > 1").drop("texts"), "buckets")
     members = stored(banded.join(buckets, "key"), "buckets")
     # Only texts that share a bucket are read again.
-    wanted = stored(own.join(members.select("node").distinct(), "node", "left_semi").select("node", "row_a", "row_b"), "buckets")
+    wanted = stored(classes.select("node", "row_a", "row_b").join(members.select("node").distinct(), "node", "left_semi"), "buckets")
     sets = with_sets(rows.join(wanted, ["row_a", "row_b"]), shingle)
     if not texts.groupBy("row_a", "row_b").count().filter("count > 1").isEmpty():
         sets = sets.dropDuplicates(["node"])  # rows that are equal throughout give one set
@@ -218,7 +220,7 @@ def group_similar_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) ->
     more = stored(remaining_links(members, groups, sets, percent), "links")
     if not more.isEmpty():
         groups = components(more.unionAll(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-    rooted = classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = classes.select("key_a", "key_b", "node", "first").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(names, "root").select("key_a", "key_b", "component_id")
     return (texts.filter("n_shingles > 0").join(named, ["key_a", "key_b"]).select("doc_id", "n_shingles", "component_id")
