@@ -30,6 +30,8 @@ from pitchload.llm.text import Fingerprints, blocks, byte_fingerprints, bytes_of
 BANDS, BAND_BINS = 40, 6
 BINS = BANDS * BAND_BINS
 BLOCK_BYTES, UNIT_SHINGLES = 1_000_000, 500_000
+#: Most bits of the field that tells which texts to read again: 32 MB.
+FIELD_BITS = 2**28
 BANDED = "doc_id long, row_a long, row_b long, n_shingles long, key_a long, key_b long, bands array<long>"
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, BAND_BINS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -127,6 +129,28 @@ def with_sets(rows: DataFrame, shingle: int) -> DataFrame:
     return rows.select("node", "text").mapInArrow(sets, "node long, shingles binary")
 
 
+def probable(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose hash ``key`` is wanted, and few others, without moving any row.
+
+    One bit stands for each wanted key, in a field of bounded size that grows with their number.
+    Beyond that size more other rows pass, so a join still has to decide.
+    """
+    size = min(FIELD_BITS, 1 << max(15, (16 * wanted.count()).bit_length()))
+    place = F.pmod(key, F.lit(size)) + 1
+    parts = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    field = np.zeros((size >> 15, 4096), np.uint8)  # Spark keeps 32,768 bits in each part
+    for row in parts.toLocalIterator():
+        field[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(field.ravel())
+
+    @F.pandas_udf(BooleanType())
+    def held(keys: pd.Series) -> pd.Series:
+        at = keys.to_numpy(np.int64) & (size - 1)
+        return pd.Series(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+
+    return rows.filter(held(key))
+
+
 def joining_links(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between sets of different groups, enough to join all groups that have one."""
     sizes = np.array([len(s) for s in sets])
@@ -212,7 +236,7 @@ def group_similar_sets(docs: DataFrame, shingle: int = 3, percent: int = 85) ->
     members = stored(banded.join(buckets, "key"), "buckets")
     # Only texts that share a bucket are read again.
     wanted = stored(classes.select("node", "row_a", "row_b").join(members.select("node").distinct(), "node", "left_semi"), "buckets")
-    sets = with_sets(rows.join(wanted, ["row_a", "row_b"]), shingle)
+    sets = with_sets(probable(rows, wanted, "row_a").join(wanted, ["row_a", "row_b"]), shingle)
     if not texts.groupBy("row_a", "row_b").count().filter("count > 1").isEmpty():
         sets = sets.dropDuplicates(["node"])  # rows that are equal throughout give one set
     sets = stored(sets, "shingle-sets")

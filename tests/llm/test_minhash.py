@@ -60,6 +60,15 @@ def test_rows_without_id_and_empty_tables(spark):
     assert minhash.group_similar_sets(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bits", [2**28, 2**15])
+def test_probable_rows_hold_all_wanted_ones(spark, monkeypatch, bits):
+    monkeypatch.setattr(minhash, "FIELD_BITS", bits)
+    rows = spark.range(40_000).withColumn("key", F.xxhash64("id"))
+    found = {r.id for r in minhash.probable(rows, rows.filter("id % 10 = 3"), "key").collect()}
+    assert found >= set(range(3, 40_000, 10)) and len(found) < (6_500 if bits > 2**15 else 10_000)
+    assert minhash.probable(rows, rows.limit(0), "key").isEmpty()
+
+
 def test_documents_and_the_one_that_stays(spark, tmp_path):
     text = " ".join(f"w{i}" for i in range(80))
     spark.createDataFrame([(8, text), (3, text + " more"), (5, ""), (None, "x")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
