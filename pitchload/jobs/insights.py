@@ -23,6 +23,11 @@ def expected_exertion(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessions.expected_exertion(FeedTables.from_parquet_dir(spark, source_dir))
 
 
+def unusual_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions far from the player's own median distance."""
+    return sessions.unusual_sessions(FeedTables.from_parquet_dir(spark, source_dir))
+
+
 def return_to_play(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player's way back from rehab to team training and matches."""
     return sessions.return_to_play(FeedTables.from_parquet_dir(spark, source_dir))
@@ -38,6 +43,11 @@ def exercise_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.exercise_intensity(FeedTables.from_parquet_dir(spark, source_dir))
 
 
+def load_by_team_and_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load by team, week and activity with all subtotals."""
+    return profiles.load_by_team_and_week(FeedTables.from_parquet_dir(spark, source_dir))
+
+
 def research_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load data without names or ids, in groups of at least five players."""
     return profiles.research_extract(FeedTables.from_parquet_dir(spark, source_dir))

@@ -13,7 +13,7 @@ from pitchload.functions.metrics import speed_zones
 from pitchload.operators.enrich import join_dimensions
 from pitchload.operators.filters import STRICT_ALLOWED, filter_exercise_parts, filter_valid
 from pitchload.plans.branches import external_load_report, positioning_detail, wearable_detail
-from pitchload.plans.monitoring import delivered_once
+from pitchload.plans.monitoring import LOADS, delivered_once, iso_year
 from pitchload.plans.report import dimensions
 from pitchload.plans.sessions import wearable_rows
 from pitchload.schemas import DISTANCE_ZONES
@@ -50,6 +50,20 @@ def exercise_intensity(tables: FeedTables) -> DataFrame:
         *(rate(x).alias(name) for name, x in rates.items()))
 
 
+def load_by_team_and_week(tables: FeedTables) -> DataFrame:
+    """Players and load by team, ISO week and activity, with all subtotals. ``all_teams``,
+    ``all_weeks`` and ``all_activities`` mark what a row sums over, since an activity may itself
+    be NULL. Rows are reduced to one a player and day before they are spread over the totals."""
+    keys = {"teams": F.col("team_id"), "weeks": F.struct(iso_year("session_date").alias("iso_year"), F.weekofyear("session_date").cast("long").alias("iso_week")),
+            "activities": F.col("activity")}
+    days = (wearable_rows(tables).groupBy("player_id", "session_date", *(x.alias(n) for n, x in keys.items()))
+            .agg(*(F.sum(x).alias(x) for x in LOADS)))
+    totals = days.cube(*keys).agg(*((F.grouping(n) == 1).alias(f"all_{n}") for n in keys), F.countDistinct("player_id").alias("players"),
+                                  F.countDistinct("player_id", "session_date").alias("player_days"), *(F.sum(x).alias(x) for x in LOADS))
+    return totals.select(F.col("teams").alias("team_id"), "weeks.iso_year", "weeks.iso_week", F.col("activities").alias("activity"),
+                         *(f"all_{n}" for n in keys), "players", "player_days", *LOADS)
+
+
 def open_groups(people: DataFrame, least: int) -> DataFrame:
     """Which groups may be shown, and under which team: ``shown_team`` is NULL where a team alone
     has too few players. Groups that stay too small are left out."""

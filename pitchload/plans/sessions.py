@@ -19,6 +19,8 @@ from pitchload.plans.monitoring import LOADS, SESSION, delivered_once
 from pitchload.plans.report import dimensions
 from pitchload.sources.tables import FeedTables
 
+TIMES_SPREAD, LEAST_SESSIONS = 4.0, 10
+
 
 def wearable_rows(tables: FeedTables) -> DataFrame:
     """Valid wearable rows of known players, teams and dates with their load measures."""
@@ -112,6 +114,25 @@ def expected_exertion(tables: FeedTables) -> DataFrame:
     return sessions.select(*SESSION, *LOADS, "rpe", expected.alias("expected_rpe"))
 
 
+def unusual_sessions(tables: FeedTables, times: float = TIMES_SPREAD, least: int = LEAST_SESSIONS) -> DataFrame:
+    """Sessions whose distance lies more than ``times`` the usual spread from the player's median
+    for that activity. The spread is the median distance from the median, so a few odd sessions
+    do not widen it; players with fewer than ``least`` sessions of the activity have none.
+
+    Medians come from quantile sketches, which tasks merge without gathering a player's sessions.
+    They are exact up to 10,000 sessions.
+    """
+    own = ["player_id", "activity"]
+    median = lambda x: F.percentile_approx(x, 0.5, 10_000)
+    sessions = (wearable_rows(tables).filter("activity is not null").groupBy(*SESSION, "activity")
+                .agg(F.sum("total_distance").alias("total_distance")).filter("total_distance is not null"))
+    usual = sessions.groupBy(*own).agg(F.count("*").alias("sessions"), median("total_distance").alias("usual_distance")).filter(F.col("sessions") >= least)
+    apart = sessions.join(usual, own).withColumn("difference", F.col("total_distance") - F.col("usual_distance"))
+    spreads = apart.groupBy(*own).agg(median(F.abs("difference")).alias("spread")).filter("spread > 0")
+    return apart.join(spreads, own).filter(F.abs("difference") > times * F.col("spread")).select(
+        *SESSION, "activity", "sessions", "total_distance", "usual_distance", "spread", (F.col("difference") / F.col("spread")).alias("times_spread"))
+
+
 def return_to_play(tables: FeedTables) -> DataFrame:
     """Spells of rehab per player, and the first individual, team and match dates after them.
 
