@@ -23,6 +23,8 @@ from pitchload.llm.storage import keyed, stored, table
 
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 8, dtype=np.uint64)
 CELL_ROWS = 100_000
+#: Fingerprints that share a key are compared in parts of about this size.
+PART_ROWS = 16_384
 
 
 def fingerprint(text: str, shingle: int) -> int:
@@ -95,6 +97,21 @@ def near_pairs(keys: np.ndarray, prints: np.ndarray, bits: int) -> tuple[np.ndar
         step += 1
 
 
+def large_keys(keyed: DataFrame) -> DataFrame:
+    """Keys that too many rows share to be compared in one task: ``key``, ``rows`` and ``parts``."""
+    parts = (1 + F.floor(F.col("rows") / PART_ROWS)).alias("parts")
+    return keyed.groupBy("key").agg(F.count("*").alias("rows")).select("key", "rows", parts).filter("parts > 1")
+
+
+def meeting_units(keyed: DataFrame, large: DataFrame) -> DataFrame:
+    """``print`` and ``unit``: any two fingerprints of one key share a unit. The rows of a large
+    key are cut into parts, and each two of them meet in one unit."""
+    found = (keyed.join(large.drop("rows"), "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+             .withColumn("part", F.pmod(F.xxhash64("print", F.lit(3)), "parts"))
+             .withColumn("other", F.explode(F.expr("filter(sequence(0L, parts - 1), x -> parts = 1 OR x <> part)"))))
+    return found.select("print", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("unit"))
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """Fingerprint every row and name its group: ``doc_id``, ``print`` and ``component_id``,
     the smallest id that links of at most ``bits`` differing bits reach.
@@ -107,16 +124,19 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> D
     classes = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "fingerprints")
     count = classes.count()
     masks = block_masks(count, bits)
-    cells = 1 + count * len(masks) // CELL_ROWS
     keyed = classes.select("print", F.explode(F.array(*(
         F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m - 2**64 if m >= 2**63 else m))) for i, m in enumerate(masks)))).alias("key"))
 
+    large = stored(large_keys(keyed), "large-keys")
+    repeated = large.agg(F.sum(F.col("rows") * (F.col("parts") - 2))).first()[0] or 0
+    cells = 1 + (count * len(masks) + repeated) // CELL_ROWS
+
     def link(cell: pd.DataFrame) -> pd.DataFrame:
-        left, right = near_pairs(cell["key"].to_numpy(), cell["print"].to_numpy(np.int64).view(np.uint64), bits)
+        left, right = near_pairs(cell["unit"].to_numpy(), cell["print"].to_numpy(np.int64).view(np.uint64), bits)
         new = left != right
         return pd.DataFrame({"a": left[new].view(np.int64), "b": right[new].view(np.int64)})
 
-    links = keyed.groupBy(F.pmod("key", F.lit(cells)).alias("cell")).applyInPandas(link, "a long, b long")
+    links = meeting_units(keyed, large).groupBy(F.pmod("unit", F.lit(cells)).alias("cell")).applyInPandas(link, "a long, b long")
     rooted = (classes.join(components(links), F.col("print") == F.col("node"), "left")
               .select("print", "first", F.coalesce("root", "print").alias("root")))
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))

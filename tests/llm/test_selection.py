@@ -52,7 +52,9 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("part_rows", [near_duplicates.PART_ROWS, 3])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", part_rows)
     rng = random.Random(2)
     texts = [None, "", "One", "one", "ÀB c", "àb c"]
     for _ in range(25):
