@@ -23,10 +23,10 @@ from pitchload.llm.text import IS_SPACE, blocks, byte_fingerprints, bytes_of
 BUCKETS = 2**20
 #: Labelled rows used at most, half to fit the models and half to place the cut.
 SAMPLE_ROWS = 20_000
-#: A ratio counts only where so many times more of the other labelled texts than of the
-#: target texts hold the n-gram, and so many standard deviations more than chance gives.
-#: Names and copied passages that the sample happens to miss then say nothing.
-TIMES_MORE, DEVIATIONS = 3.0, 4.0
+#: A ratio counts, for or against a text, where the number of other labelled texts that hold
+#: the n-gram is so many standard deviations away from what the target texts suggest. Names and
+#: copied passages that the sample happens to hold or miss then say nothing.
+DEVIATIONS = 4.0
 BLOCK_BYTES = 1 << 20
 
 _KIND = np.where(IS_SPACE, 0, np.where([chr(b).isalnum() or b > 127 for b in range(256)], 1, 2)).astype(np.int8)
@@ -58,9 +58,9 @@ def log_ratios(counts: DataFrame, good: int, other: int) -> np.ndarray:
     sums = counts.agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).first()
     expected = F.col("raw") * ((sums.target or 0) / max(sums.raw or 0, 1))
     chance = F.col("good_texts") * (other / max(good, 1))
-    telling = (F.col("other_texts") - chance > DEVIATIONS * F.sqrt(chance + 1)) & (F.col("other_texts") > TIMES_MORE * chance)
+    telling = F.abs(F.col("other_texts") - chance) > DEVIATIONS * F.sqrt(chance + 1)
     ratio = F.log((F.col("target") + 1) / (expected + 1))
-    found = counts.filter(telling & (ratio < 0)).select("bucket", ratio.alias("ratio")).toPandas()
+    found = counts.filter(telling).select("bucket", ratio.alias("ratio")).toPandas()
     ratios = np.zeros(BUCKETS)
     ratios[found["bucket"].to_numpy(np.int64)] = found["ratio"]
     return ratios
