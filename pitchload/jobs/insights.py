@@ -28,6 +28,11 @@ def unusual_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessions.unusual_sessions(FeedTables.from_parquet_dir(spark, source_dir))
 
 
+def training_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spells of regular training per player, and the absences between them."""
+    return sessions.training_spells(FeedTables.from_parquet_dir(spark, source_dir))
+
+
 def return_to_play(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player's way back from rehab to team training and matches."""
     return sessions.return_to_play(FeedTables.from_parquet_dir(spark, source_dir))

@@ -18,6 +18,11 @@ def acute_chronic_load_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.acute_chronic_load_ratio(FeedTables.from_parquet_dir(spark, source_dir))
 
 
+def smoothed_load_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily check for load spikes in which older sessions fade out."""
+    return monitoring.smoothed_load_ratio(FeedTables.from_parquet_dir(spark, source_dir))
+
+
 def weekly_training_strain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly monotony and strain per player."""
     return monitoring.weekly_training_strain(FeedTables.from_parquet_dir(spark, source_dir))

@@ -20,6 +20,8 @@ from pitchload.sources.tables import FeedTables
 LOADS = ("duration_min", "total_distance", "high_intensity_distance")
 SESSION = ["player_id", "session_date", "day_part"]
 ACUTE_DAYS, CHRONIC_DAYS = 7, 28
+#: Days after which a smoothed load has forgotten a session: less than 1e-31 of its weight is left.
+FORGOTTEN_DAYS = 1024
 
 
 def delivered_once(tables: FeedTables) -> FeedTables:
@@ -53,23 +55,59 @@ def weekly_load_summary(tables: FeedTables, settings: ReportSettings = DEFAULT_S
                  *(F.sum(name).alias(name) for name in sums)))
 
 
+def distance_by_day(tables: FeedTables, settings: ReportSettings) -> DataFrame:
+    """Each player's distance on every day between the first and last session, with the number
+    of days since the first. Days without a session have none."""
+    dims, wearable = dimensions(tables, settings), delivered_once(tables).wearable_periods
+    kept = join_dimensions(wearable, dims, offsets=False)
+    daily = kept.groupBy("player_id", "session_date").agg(F.coalesce(F.sum("total_distance"), F.lit(0.0)).alias("distance"))
+    span = daily.groupBy("player_id").agg(F.posexplode(F.sequence(F.min("session_date"), F.max("session_date"))).alias("day_number", "session_date"))
+    return span.join(daily, ["player_id", "session_date"], "left").fillna(0.0, ["distance"])
+
+
 def acute_chronic_load_ratio(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Distance of the last 7 over that of the last 28 days, for each player and day between
     the player's first and last session. A player has one row a day before the windows are
     summed, so a window never holds more than 28."""
-    dims, wearable = dimensions(tables, settings), delivered_once(tables).wearable_periods
-    kept = join_dimensions(wearable, dims, offsets=False)
-    daily = kept.groupBy("player_id", "session_date").agg(F.coalesce(F.sum("total_distance"), F.lit(0.0)).alias("distance"))
-    span = daily.groupBy("player_id").agg(F.explode(F.sequence(F.min("session_date"), F.max("session_date"))).alias("session_date"))
     days = Window.partitionBy("player_id").orderBy(F.unix_date("session_date"))
     last = lambda n: F.sum("distance").over(days.rangeBetween(1 - n, 0))
-    found = (span.join(daily, ["player_id", "session_date"], "left").fillna(0.0, ["distance"])
+    found = (distance_by_day(tables, settings)
              .select("player_id", "session_date", last(ACUTE_DAYS).alias("acute_distance"), last(CHRONIC_DAYS).alias("chronic_distance")))
     return (found.join(tables.match_calendar.select("session_date"), "session_date", "left_semi")
             .select("player_id", "session_date", "acute_distance", "chronic_distance",
                     F.when(F.col("chronic_distance") != 0, F.col("acute_distance") / F.col("chronic_distance")).alias("ratio")))
 
 
+def smoothed(daily: DataFrame, load: str, spans: dict[str, int]) -> DataFrame:
+    """Add an exponentially weighted mean of ``load`` for each name in ``spans``: with a span of n
+    days, a day weighs ``1 - 2 / (n + 1)`` times as much as the next. ``daily`` has one row for
+    each ``player_id`` and ``day_number``, counted from 0.
+
+    A history is cut into blocks of ``FORGOTTEN_DAYS`` days. Each block also gets the days of the
+    one before it, and nothing older matters, so the blocks are summed side by side.
+    """
+    day = F.col("day_number")
+    block = F.floor(day / FORGOTTEN_DAYS)
+    within = day - F.col("block") * FORGOTTEN_DAYS
+    so_far = Window.partitionBy("player_id", "block").orderBy("day_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    means = {}
+    for name, span in spans.items():
+        fading = F.lit(1 - 2 / (span + 1))
+        weighed = F.sum(F.col(load) * F.pow(fading, -within)).over(so_far) * F.pow(fading, within)
+        means[name] = weighed * (1 - fading) / (1 - F.pow(fading, day + 1))
+    return daily.withColumn("block", F.explode(F.array(block, block + 1))).withColumns(means).filter(within >= 0).drop("block")
+
+
+def smoothed_load_ratio(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Recent over usual daily distance, both as exponentially weighted means, for each player and
+    day between the first and last session. A hard session fades out instead of leaving the
+    sum at once after 7 or 28 days."""
+    means = smoothed(distance_by_day(tables, settings), "distance", {"acute_mean": ACUTE_DAYS, "chronic_mean": CHRONIC_DAYS})
+    return (means.join(tables.match_calendar.select("session_date"), "session_date", "left_semi")
+            .select("player_id", "session_date", "distance", "acute_mean", "chronic_mean",
+                    F.when(F.col("chronic_mean") != 0, F.col("acute_mean") / F.col("chronic_mean")).alias("ratio")))
+
+
 def weekly_training_strain(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Load (minutes times exertion), monotony (mean over deviation of the seven days) and
     strain (their product) per player and ISO week with a session."""

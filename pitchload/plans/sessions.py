@@ -20,6 +20,8 @@ from pitchload.plans.report import dimensions
 from pitchload.sources.tables import FeedTables
 
 TIMES_SPREAD, LEAST_SESSIONS = 4.0, 10
+#: Days without a session after which a player counts as having been away.
+LONGEST_BREAK = 7
 
 
 def wearable_rows(tables: FeedTables) -> DataFrame:
@@ -133,6 +135,20 @@ def unusual_sessions(tables: FeedTables, times: float = TIMES_SPREAD, least: int
         *SESSION, "activity", "sessions", "total_distance", "usual_distance", "spread", (F.col("difference") / F.col("spread")).alias("times_spread"))
 
 
+def training_spells(tables: FeedTables, longest_break: int = LONGEST_BREAK) -> DataFrame:
+    """Spells in which a player never went more than ``longest_break`` days without a session, and
+    the days away before each (none before the first). Rows are reduced to one a player and
+    day before they are put in order."""
+    rows = join_dimensions(delivered_once(tables).wearable_periods, dimensions(tables), offsets=False)
+    past = Window.partitionBy("player_id").orderBy("session_date")
+    away = F.date_diff("session_date", F.lag("session_date").over(past)) - 1
+    days = rows.select("player_id", "session_date").distinct().withColumn("away", away)
+    days = days.withColumn("spell", F.count_if(F.col("away") > longest_break).over(past))
+    return days.groupBy("player_id", "spell").agg(
+        F.min("session_date").alias("spell_start"), F.max("session_date").alias("spell_end"), F.count("*").alias("session_days"),
+        F.min_by("away", "session_date").cast("long").alias("days_away_before")).drop("spell")
+
+
 def return_to_play(tables: FeedTables) -> DataFrame:
     """Spells of rehab per player, and the first individual, team and match dates after them.
 

@@ -43,7 +43,7 @@ def test_weights_of_loads_that_follow_each_other(spark):
     assert weights[0] + 2 * weights[1] == pytest.approx(1) and weights[2] == 0
 
 
-@pytest.mark.parametrize("name", ["compare_tracking_systems", "unusual_sessions", "load_by_team_and_week"])
+@pytest.mark.parametrize("name", ["compare_tracking_systems", "unusual_sessions", "training_spells", "load_by_team_and_week"])
 def test_jobs_match_sql_on_more_rows(spark, folder, name):
     problems = compare(getattr(insights, name)(spark, folder), oracle_queries()[name], folder)
     assert not problems, "\n".join(problems)

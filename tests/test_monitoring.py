@@ -8,12 +8,13 @@ from collections import defaultdict
 from datetime import timedelta
 from statistics import fmean, pstdev
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
 from pitchload.jobs import monitoring, report, tables
 from pitchload.operators.enrich import DIMENSION_KEYS
-from pitchload.plans.monitoring import delivered_once
+from pitchload.plans.monitoring import delivered_once, smoothed
 from pitchload.plans.report import branch, dimensions
 from pitchload.sources.tables import FeedTables, MissingColumnsError, read_parquet_table
 
@@ -63,6 +64,26 @@ def test_acute_and_chronic_distance(spark, folder, feeds):
         assert r.ratio == (pytest.approx(acute / chronic) if chronic else None)
 
 
+def test_smoothed_load(spark, folder):
+    daily = {(r.player_id, r.session_date): r.acute_distance for r in monitoring.acute_chronic_load_ratio(spark, folder).collect()}
+    found = monitoring.smoothed_load_ratio(spark, folder).collect()
+    assert {(r.player_id, r.session_date) for r in found} == set(daily) and len(found) == len(daily)
+    for r in found:
+        assert r.ratio == (pytest.approx(r.acute_mean / r.chronic_mean) if r.chronic_mean else None)
+        assert r.acute_mean >= 0 and (r.acute_mean > 0 or daily[r.player_id, r.session_date] == 0)
+
+
+def test_smoothed_means_over_a_long_history(spark):
+    # made-up loads of two players, one with a break longer than a block
+    loads = {1: [float(i * 37 % 11) for i in range(3000)], 2: [5000.0] + [0.0] * 1500 + [3.0, 0.0, 8.0]}
+    df = spark.createDataFrame([(p, i, x) for p, own in loads.items() for i, x in enumerate(own)], "player_id long, day_number int, load double")
+    found = smoothed(df, "load", {"week": 7, "month": 28}).toPandas().sort_values(["player_id", "day_number"])
+    for player, own in loads.items():
+        rows = found[found.player_id == player]
+        for name, span in (("week", 7), ("month", 28)):
+            assert rows[name].tolist() == pytest.approx(pd.Series(own).ewm(span=span).mean().tolist(), rel=1e-9, abs=1e-20)
+
+
 def test_training_strain(spark, folder, feeds):
     sessions = defaultdict(list)
     for r in feeds["wearable_load"]:
