@@ -48,6 +48,8 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     names = byte_fingerprints(data).of(starts, ends)
     thrice = np.zeros(len(names), bool)
     thrice[2:] = (names[2:] == names[1:-1]) & (names[2:] == names[:-2])
+    early = np.concatenate([firsts, firsts + 1])  # these follow fewer than two tokens of their own text
+    thrice[early[early < len(names)]] = False
     return np.where(thrice, 0, (names >> np.uint64(44)).astype(np.int64)), firsts
 
 

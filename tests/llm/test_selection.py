@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -89,6 +90,37 @@ def test_test_items_are_found_in_any_order(spark):
     assert decontamination.leaked_items(docs, items.limit(0)).count() == decontamination.leaked_items(docs.limit(0), items).count() == 0
 
 
+def plain_tokens(text: str) -> list[str]:
+    """Runs of letters and digits or of signs; a token standing for the third time in a row is just that."""
+    found = re.findall(r"[A-Za-z0-9]+|[^A-Za-z0-9\x20\x09-\x0D]+", text)
+    return ["(thrice)" if i > 1 and found[i - 2:i + 1] == [token] * 3 else token for i, token in enumerate(found)]
+
+
+def test_importance_matches_plain_counts(spark):
+    rng = random.Random(10)
+    rows = [("", None), ("only new words", None)]
+    for i in range(600):
+        words = prose(rng, 60) + rng.choice([" fine work!", "", ""] if i % 3 < 2 else [" spam spam spam spam <<", " fine", ""])
+        rows.append((words, (1, 1, 0)[i % 3] if i < 450 else None))
+    ratios = quality_classifier.fitted(spark.createDataFrame(rows, "text string, label int"))
+    target, raw, held = Counter(), Counter(), {0: Counter(), 1: Counter()}
+    for text, label in rows:
+        tokens = plain_tokens(text)
+        raw.update(tokens)
+        target.update(tokens * (label == 1))
+        if label is not None:
+            held[label].update(set(tokens))
+    share = target.total() / raw.total()
+    expect = {}
+    for token in raw:
+        chance = held[1][token] * 150 / 300
+        if abs(held[0][token] - chance) > 4 * np.sqrt(chance + 1):
+            expect[token] = np.log((target[token] + 1) / (raw[token] * share + 1))
+    assert expect["spam"] < 0 and expect["work"] > 0 and "the" not in expect
+    found = quality_classifier.importance(pa.array([t for t, _ in rows], pa.large_string()), ratios)
+    assert found == pytest.approx([sum(expect.get(token, 0) for token in plain_tokens(t)) for t, _ in rows])
+
+
 def test_resampling_drops_held_out_poor_texts(spark):
     rng = random.Random(4)
     docs, labels = [(-1, None, "en", None, 1)], [(None, 1, 0), (-1, None, None)]
