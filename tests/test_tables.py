@@ -82,6 +82,24 @@ def test_cluster_by_time_files_do_not_overlap(spark, inputs):
             assert end < start, folder
 
 
+def test_many_small_folders_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(1_200).selectExpr("id % 600 AS player_id", "id AS at")
+    sinks.write_partitioned(rows, f"{tmp_path}/copy", "player_id", "at")
+    sinks.compact_files(rows, f"{tmp_path}/compact", "player_id", "at", rows_per_file=10)
+    for name in ("copy", "compact"):
+        files = glob.glob(f"{tmp_path}/{name}/player_id=*/*.parquet")
+        assert len({os.path.basename(f).split("-")[1] for f in files}) >= 5 and len(files) < 620
+        assert bag(sinks.read_parquet(spark, f"{tmp_path}/{name}", rows.schema)) == bag(rows)
+
+
+def test_listing_many_folders_gives_the_setting_back(spark):
+    before = spark.conf.get(sinks._LISTING)
+    with pytest.raises(KeyError), sinks.listing_many_folders(spark):
+        assert int(spark.conf.get(sinks._LISTING)) == sinks.LISTING_TASKS
+        raise KeyError
+    assert spark.conf.get(sinks._LISTING) == before
+
+
 @pytest.mark.parametrize("limit", [5, 40, 1_000])
 def test_compact_files_gives_each_player_the_fewest_files(spark, monkeypatch, data_dir, limit):
     monkeypatch.setattr(sinks, "ROWS_PER_TASK", 300)
