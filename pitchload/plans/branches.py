@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchload.functions.labels import (
     classify_activity,
@@ -130,7 +131,7 @@ def day_context(readiness: DataFrame, rpe: DataFrame, wearable: DataFrame | None
     return day_heart_rate(wearable).join(context, on=DAY_KEYS, how="full")
 
 
-def attach_context(detail: DataFrame, context: DataFrame) -> DataFrame:
+def attach_context(detail: DataFrame, context: DataFrame, finished: DataFrame | None = None) -> DataFrame:
     """Add day context and mean RPE to detail rows and cast them into the report schema.
 
     One left join on (player, day): Spark broadcasts the context while it is small and
@@ -139,13 +140,25 @@ def attach_context(detail: DataFrame, context: DataFrame) -> DataFrame:
 
     Relative heart rates: wearable rows use the day's peak and mean heart rate,
     tracking rows their own mean heart rate (and no relative maximum).
+
+    ``finished`` rows of the report, which have no answers, pass through the join unchanged,
+    with any further columns of theirs. All rows then lie by player and day, and a ``distinct``
+    over them needs no second shuffle.
     """
-    joined = detail.join(context, on=DAY_KEYS, how="left")
     from_day, personal_max = F.col("hr_from_day"), F.col("personal_max_hr")
-    return conform(joined, REPORT, constants={
+    rows = detail.withColumns({name: F.lit(None).cast("double") for name in ("given_max_hr", "given_mean_hr")})
+    more = []
+    if finished is not None:
+        more = [field for field in finished.schema if field.name not in REPORT_COLUMNS]
+        through = finished.drop("rpe", "readiness_score").withColumnsRenamed({"relative_max_hr": "given_max_hr", "relative_mean_hr": "given_mean_hr"})
+        rows = rows.unionByName(through, allowMissingColumns=True)
+    looked_up = context.withColumnsRenamed({key: f"context_{key}" for key in DAY_KEYS})
+    same_day = [F.col(key) == F.col(f"context_{key}") for key in DAY_KEYS]
+    joined = rows.join(looked_up, [*same_day, from_day.isNotNull()], "left")  # finished rows find no context
+    return conform(joined, T.StructType([*REPORT.fields, *more]), constants={
         "rpe": F.try_element_at(F.col("rpe_by_day_part"), F.col("day_part")),
-        "relative_max_hr": relative_hr(F.when(from_day, F.col("day_max_hr")), personal_max),
-        "relative_mean_hr": relative_hr(F.when(from_day, F.col("day_mean_hr")).otherwise(F.col("mean_hr")), personal_max),
+        "relative_max_hr": F.coalesce("given_max_hr", relative_hr(F.when(from_day, F.col("day_max_hr")), personal_max)),
+        "relative_mean_hr": F.coalesce("given_mean_hr", relative_hr(F.when(from_day, F.col("day_mean_hr")).otherwise(F.col("mean_hr")), personal_max)),
     })
 
 
@@ -162,10 +175,13 @@ def wearable_load(tables: FeedTables, dims: Dimensions, settings: ReportSettings
                           day_context(tables.readiness_answers, tables.rpe_answers, tables.wearable_periods))
 
 
-def detail_load(tables: FeedTables, dims: Dimensions, settings: ReportSettings) -> DataFrame:
-    """Both detail branches through one shared context join (bag union, repeats kept)."""
+def detail_load(tables: FeedTables, dims: Dimensions, settings: ReportSettings, finished: DataFrame | None = None,
+                once: bool = False) -> DataFrame:
+    """Both detail branches through one shared context join (bag union, repeats kept), with
+    the ``finished`` report rows, if any. ``once`` drops repeated detail rows before the join."""
     detail = positioning_detail(tables, dims, settings).unionByName(wearable_detail(tables, dims, settings))
-    return attach_context(detail, day_context(tables.readiness_answers, tables.rpe_answers, tables.wearable_periods))
+    return attach_context(detail.distinct() if once else detail,
+                          day_context(tables.readiness_answers, tables.rpe_answers, tables.wearable_periods), finished)
 
 
 # External columns -> report columns where the names differ.

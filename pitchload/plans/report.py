@@ -2,7 +2,9 @@
 
 Plan shape: the two detail feeds share one context join, the four kinds of totals
 share one aggregation, external rows need only the calendar, and a single
-``distinct`` over the union removes duplicates within and across branches.
+``distinct`` over the union removes duplicates within and across branches. Totals and
+external rows pass through the context join, whose shuffle by player and day then
+serves the ``distinct`` too.
 """
 
 from __future__ import annotations
@@ -54,14 +56,12 @@ def branch(tables: FeedTables, name: str, dims: Dimensions, settings: ReportSett
 
 
 def player_load_report(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS,
-                       dims: Dimensions | None = None) -> DataFrame:
-    """The distinct union of all seven branches over the same inputs."""
+                       dims: Dimensions | None = None, many_copies: bool = False) -> DataFrame:
+    """The distinct union of all seven branches over the same inputs. With ``many_copies`` of
+    each input row, detail rows are made distinct before they are shuffled for their context."""
     dims = dims or dimensions(tables, settings)
-    return union_distinct(
-        detail_load(tables, dims, settings),
-        load_totals(tables.wearable_periods, dims, settings, ALL_KINDS),
-        external_load_report(tables, dims),
-    )
+    totals = load_totals(tables.wearable_periods, dims, settings, ALL_KINDS)
+    return union_distinct(detail_load(tables, dims, settings, totals.unionByName(external_load_report(tables, dims)), many_copies))
 
 
 def player_slice(tables: FeedTables, player: int | None, first_day: str, last_day: str,

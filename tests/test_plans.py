@@ -63,6 +63,17 @@ def test_branches_are_counted_in_one_pass(tables):
     assert 1 <= plan.count("wearable_periods.parquet") <= 3
 
 
+def test_all_report_rows_share_one_shuffle(spark, tables):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [plan_text(report.player_load_report(tables))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    for plan in plans:
+        assert not re.search(r"Exchange hashpartitioning\([^)]*high_intensity_distance", plan)
+
+
 def test_a_slice_reads_only_the_folders_of_its_player(spark, tables, tmp_path):
     copies = optimize_sources(spark, tables, str(tmp_path), prefix="sliced_")
     player = tables.wearable_periods.first().player_id
