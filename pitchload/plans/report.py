@@ -10,7 +10,6 @@ serves the ``distinct`` too.
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,10 +92,9 @@ def replicated_tables(tables: FeedTables, copies: int) -> FeedTables:
 def tagged_branches(tables: FeedTables, dims: Dimensions, settings: ReportSettings) -> DataFrame:
     """Rows of all branches, repeats kept, with the name of the branch in ``branch``."""
     detail = F.when(F.col("system") == F.lit(POSITIONING_SYSTEM), F.lit("positioning_load")).otherwise(F.lit("wearable_load"))
-    return reduce(DataFrame.unionByName, (
-        detail_load(tables, dims, settings).withColumn("branch", detail),
-        load_totals(tables.wearable_periods, dims, settings, with_kind=True).withColumnRenamed(KIND, "branch"),
-        external_load_report(tables, dims).withColumn("branch", F.lit("external_load_report"))))
+    totals = load_totals(tables.wearable_periods, dims, settings, with_kind=True).withColumnRenamed(KIND, "branch")
+    external = external_load_report(tables, dims).withColumn("branch", F.lit("external_load_report"))
+    return detail_load(tables, dims, settings, totals.unionByName(external)).withColumn("branch", F.coalesce("branch", detail))
 
 
 def branch_counts(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

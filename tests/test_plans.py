@@ -67,7 +67,7 @@ def test_all_report_rows_share_one_shuffle(spark, tables):
     broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plans = [plan_text(report.player_load_report(tables))]
+        plans = [plan_text(report.player_load_report(tables)), plan_text(report.branch_counts(tables))]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     for plan in plans:
