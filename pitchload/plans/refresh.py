@@ -43,7 +43,7 @@ def with_month(report: DataFrame) -> DataFrame:
 def store_report(spark: SparkSession, report: DataFrame, name: str, base: str) -> DataFrame:
     """Store a whole report by month as table ``name``."""
     rows, location = with_month(report), new_location(base, name)
-    write_parquet(rows.repartition(MONTH, *DAY_KEYS), location, [MONTH])
+    write_parquet(rows, location, [MONTH])
     return publish_table(spark, name, location, rows.schema, [MONTH])
 
 
@@ -88,7 +88,7 @@ def refresh_report(spark: SparkSession, name: str, tables: FeedTables, late: Fee
     before = only_days(stored, days).select(*REPORT.fieldNames())
     write_parquet(changed_rows(before, computed), f"{folder}/changes")
     updated = only_days(stored, days, "left_anti").unionByName(with_month(computed))
-    write_parquet(updated.repartition(MONTH, *DAY_KEYS), f"{folder}/months", [MONTH])
+    write_parquet(updated, f"{folder}/months", [MONTH])
     for month in months:
         place = f"PARTITION ({MONTH} = '{month}')"
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {place}")
