@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchload.operators.aggregates import audit_row_counts
 from pitchload.operators.columns import drop_unsafe_columns, normalize_headers
-from pitchload.operators.setops import replicate_rows
+from pitchload.operators.setops import replicate_rows, spread_for_copies
 from pitchload.schemas import FACT_TABLES
 from pitchload.sources.sinks import replace_table
 from pitchload.sources.tables import FeedTables
@@ -51,7 +51,7 @@ def scale_sources(spark: SparkSession, tables: FeedTables, base: str, copies: in
     cleaned = cleaned_sources(tables)
     cleaned["wearable_periods"] = replace_table(spark, cleaned["wearable_periods"], "clean_wearable_periods", base)
     cleaned["external_load"] = replace_table(spark, cleaned["external_load"], "clean_external_load", base)
-    stored = {name: replace_table(spark, replicate_rows(df, copies), f"{prefix}{name}", base)
+    stored = {name: replace_table(spark, replicate_rows(spread_for_copies(df, copies), copies), f"{prefix}{name}", base)
               for name, df in cleaned.items()}
     counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), F.lit(stage).alias("stage"), "row_count")

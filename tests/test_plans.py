@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from pitchload.operators import setops
 from pitchload.operators.enrich import DimensionKeyError
 from pitchload.plans import monitoring, report
 from pitchload.plans.layout import laid_out_tables, optimize_sources
@@ -74,6 +75,21 @@ def test_all_report_rows_share_one_shuffle(spark, tables):
         assert not re.search(r"Exchange hashpartitioning\([^)]*high_intensity_distance", plan)
 
 
+def test_copies_are_dropped_before_the_context_join(monkeypatch, tables):
+    monkeypatch.setattr(setops, "COPIES_PER_TASK", 1_000)
+    copied = report.replicated_tables(tables, 21)
+    plain, once = (report.player_load_report(copied, many_copies=x) for x in (False, True))
+    assert plan_text(once).count("hashpartitioning") > plan_text(plain).count("hashpartitioning")
+    rounded = lambda df: sorted(repr([round(v, 6) if isinstance(v, float) else v for v in r]) for r in df.collect())
+    assert rounded(once) == rounded(plain)
+
+
+def test_copies_are_made_by_several_tasks(monkeypatch, tables):
+    monkeypatch.setattr(setops, "COPIES_PER_TASK", 1_000)
+    rows = tables.rpe_answers
+    assert setops.spread_for_copies(rows, 21).rdd.getNumPartitions() == -(-rows.count() * 21 // 1_000) > 1
+
+
 def test_a_slice_reads_only_the_folders_of_its_player(spark, tables, tmp_path):
     copies = optimize_sources(spark, tables, str(tmp_path), prefix="sliced_")
     player = tables.wearable_periods.first().player_id
