@@ -142,13 +142,14 @@ def attach_context(detail: DataFrame, context: DataFrame, finished: DataFrame |
     tracking rows their own mean heart rate (and no relative maximum).
 
     ``finished`` rows of the report, which have no answers, pass through the join unchanged,
-    with any further columns of theirs. All rows then lie by player and day, and a ``distinct``
-    over them needs no second shuffle.
+    with any further columns of theirs. They must lie by player and day; detail rows are dealt
+    out likewise, so neither the join nor a ``distinct`` over the result shuffles them again.
     """
     from_day, personal_max = F.col("hr_from_day"), F.col("personal_max_hr")
     rows = detail.withColumns({name: F.lit(None).cast("double") for name in ("given_max_hr", "given_mean_hr")})
     more = []
     if finished is not None:
+        rows = rows.repartition(*DAY_KEYS)
         more = [field for field in finished.schema if field.name not in REPORT_COLUMNS]
         through = finished.drop("rpe", "readiness_score").withColumnsRenamed({"relative_max_hr": "given_max_hr", "relative_mean_hr": "given_mean_hr"})
         rows = rows.unionByName(through, allowMissingColumns=True)

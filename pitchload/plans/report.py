@@ -2,20 +2,22 @@
 
 Plan shape: the two detail feeds share one context join, the four kinds of totals
 share one aggregation, external rows need only the calendar, and a single
-``distinct`` over the union removes duplicates within and across branches. Totals and
-external rows pass through the context join, whose shuffle by player and day then
-serves the ``distinct`` too.
+``distinct`` over the union removes duplicates within and across branches. Each
+branch is shuffled once, by player and day: totals are summed, context is joined and
+duplicates are removed where the rows then lie.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchload.operators.enrich import DIMENSION_KEYS, Dimensions, prepare_dimensions
 from pitchload.operators.setops import replicate_rows, spread_for_copies, union_distinct
+from pitchload.operators.windows import DAY_KEYS
 from pitchload.plans.branches import POSITIONING_SYSTEM, detail_load, external_load_report, positioning_load, wearable_load
 from pitchload.plans.totals import ALL_KINDS, EXERCISE, FRIENDLY_PERIOD, KIND, MATCH_PERIOD, TRAINING_SESSION, load_totals
 from pitchload.schemas import FACT_TABLES, REPORT_COLUMNS
@@ -54,13 +56,21 @@ def branch(tables: FeedTables, name: str, dims: Dimensions, settings: ReportSett
     raise KeyError(f"unknown report branch {name!r}")
 
 
+def _lying_by_day(*dfs: DataFrame) -> DataFrame:
+    """Stack DataFrames with all rows dealt out by player and day. Spark leaves out the shuffle
+    of one that is dealt out so already."""
+    return reduce(DataFrame.unionByName, (df.repartition(*DAY_KEYS) for df in dfs))
+
+
 def player_load_report(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS,
                        dims: Dimensions | None = None, many_copies: bool = False) -> DataFrame:
     """The distinct union of all seven branches over the same inputs. With ``many_copies`` of
-    each input row, detail rows are made distinct before they are shuffled for their context."""
+    each input row, detail rows are made distinct before they are shuffled for their context,
+    and rows are summed in part before they are shuffled for their totals."""
     dims = dims or dimensions(tables, settings)
-    totals = load_totals(tables.wearable_periods, dims, settings, ALL_KINDS)
-    return union_distinct(detail_load(tables, dims, settings, totals.unionByName(external_load_report(tables, dims)), many_copies))
+    totals = load_totals(tables.wearable_periods, dims, settings, ALL_KINDS, by_day=not many_copies)
+    finished = _lying_by_day(totals, external_load_report(tables, dims))
+    return union_distinct(detail_load(tables, dims, settings, finished, many_copies))
 
 
 def player_slice(tables: FeedTables, player: int | None, first_day: str, last_day: str,
@@ -92,9 +102,9 @@ def replicated_tables(tables: FeedTables, copies: int) -> FeedTables:
 def tagged_branches(tables: FeedTables, dims: Dimensions, settings: ReportSettings) -> DataFrame:
     """Rows of all branches, repeats kept, with the name of the branch in ``branch``."""
     detail = F.when(F.col("system") == F.lit(POSITIONING_SYSTEM), F.lit("positioning_load")).otherwise(F.lit("wearable_load"))
-    totals = load_totals(tables.wearable_periods, dims, settings, with_kind=True).withColumnRenamed(KIND, "branch")
+    totals = load_totals(tables.wearable_periods, dims, settings, with_kind=True, by_day=True).withColumnRenamed(KIND, "branch")
     external = external_load_report(tables, dims).withColumn("branch", F.lit("external_load_report"))
-    return detail_load(tables, dims, settings, totals.unionByName(external)).withColumn("branch", F.coalesce("branch", detail))
+    return detail_load(tables, dims, settings, _lying_by_day(totals, external)).withColumn("branch", F.coalesce("branch", detail))
 
 
 def branch_counts(tables: FeedTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -32,6 +32,7 @@ from pitchload.operators.filters import (
     valid_condition,
 )
 from pitchload.operators.measures import summed_measures, with_wearable_measures
+from pitchload.operators.windows import DAY_KEYS
 from pitchload.schemas import REPORT
 from pitchload.settings import ReportSettings
 
@@ -84,13 +85,15 @@ def _label(label: str | None) -> Column:
     return F.col("period_name") if label is None else F.lit(label)
 
 
-def tagged_rows(wearable: DataFrame, kinds: Sequence[TotalsKind], settings: ReportSettings) -> DataFrame:
+def tagged_rows(wearable: DataFrame, kinds: Sequence[TotalsKind], settings: ReportSettings, by_day: bool = False) -> DataFrame:
     """Wearable rows with their per-row measures and a ``totals_kind`` tag; a row that
     belongs to two kinds (a training part is in its session and its exercise) appears
-    once per kind, a row of no kind not at all."""
+    once per kind, a row of no kind not at all. ``by_day`` shuffles them by player and day
+    before they are tagged."""
     # Filtered before any clock text is parsed; the quality flag reaches the scan.
     used = reduce(or_, (k.condition(settings) for k in kinds))
-    rows = with_wearable_measures(filter_valid(wearable, STRICT_ALLOWED).filter(used))
+    valid = filter_valid(wearable, STRICT_ALLOWED).filter(used)
+    rows = with_wearable_measures(valid.repartition(*DAY_KEYS) if by_day else valid)
     if len(kinds) == 1:
         return rows.withColumn(KIND, F.lit(kinds[0].name))
     tags = F.array(*[F.when(k.condition(settings), F.lit(k.name)) for k in kinds])
@@ -98,9 +101,10 @@ def tagged_rows(wearable: DataFrame, kinds: Sequence[TotalsKind], settings: Repo
 
 
 def load_totals(wearable: DataFrame, dims: Dimensions, settings: ReportSettings,
-                kinds: Sequence[TotalsKind] = ALL_KINDS, with_kind: bool = False) -> DataFrame:
+                kinds: Sequence[TotalsKind] = ALL_KINDS, with_kind: bool = False, by_day: bool = False) -> DataFrame:
     """Report rows of the requested kinds of totals; ``with_kind`` adds the name of each
-    row's kind as ``totals_kind``.
+    row's kind as ``totals_kind``. With ``by_day`` the wearable rows are
+    shuffled by player and day, where their totals then stay.
 
     Keys a kind does not group by are NULL for it, so they never split its groups.
     Groups are aggregated first and joined to the dimensions afterwards; with unique
@@ -112,7 +116,7 @@ def load_totals(wearable: DataFrame, dims: Dimensions, settings: ReportSettings,
         users = [k.name for k in kinds if key in k.extra_keys]
         column = F.col(key) if len(users) == len(kinds) else F.when(F.col(KIND).isin(*users), F.col(key))
         keys.append(column.alias(key))
-    grouped = tagged_rows(wearable, kinds, settings).groupBy(F.col(KIND), *keys).agg(
+    grouped = tagged_rows(wearable, kinds, settings, by_day).groupBy(F.col(KIND), *keys).agg(
         *summed_measures(),
         F.max("max_hr").alias("max_hr"),
         F.avg("max_hr").alias("mean_peak_hr"),

@@ -75,6 +75,13 @@ def test_all_report_rows_share_one_shuffle(spark, tables):
         assert not re.search(r"Exchange hashpartitioning\([^)]*high_intensity_distance", plan)
 
 
+def test_totals_are_summed_where_the_report_rows_lie(tables):
+    for df in (report.player_load_report(tables), report.branch_counts(tables)):
+        plan = plan_text(df)
+        assert "hashpartitioning(totals_kind" not in plan
+        assert plan.count("REPARTITION_BY_COL") == 3  # detail, wearable rows of the totals, external
+
+
 def test_copies_are_dropped_before_the_context_join(monkeypatch, tables):
     monkeypatch.setattr(setops, "COPIES_PER_TASK", 1_000)
     copied = report.replicated_tables(tables, 21)
