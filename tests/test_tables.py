@@ -8,13 +8,14 @@ import glob
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pitchload.jobs import tables as jobs
 from pitchload.schemas import INPUT_SCHEMAS, TEAMS
-from pitchload.sources import sinks
+from pitchload.sources import folders, sinks
 from pitchload.sources.tables import FeedTables, read_team_register
 
 
@@ -92,6 +93,36 @@ def test_many_small_folders_are_written_by_several_tasks(spark, tmp_path):
         assert bag(sinks.read_parquet(spark, f"{tmp_path}/{name}", rows.schema)) == bag(rows)
 
 
+def test_player_folders_hold_nothing_but_their_file(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id % 20 AS player_id", "id AS at")
+    sinks.write_partitioned(rows, f"{tmp_path}/copy", "player_id", "at", partitions=1)
+    # files beside them cost as much time as they do
+    assert [len(os.listdir(f)) for f in glob.glob(f"{tmp_path}/copy/player_id=*")] == [1] * 20
+
+
+def test_folders_have_the_names_that_spark_gives(spark, tmp_path):
+    values = ["a/b", "50%", "x=1", "é {y}", "a b", "", None, "[z]^", "it's", 'q"', "~|<>"]
+    rows = spark.createDataFrame([(v, i) for i, v in enumerate(values * 2)], "name string, at long").coalesce(1).sort("name")
+    sinks.write_parquet(rows, f"{tmp_path}/spark", ["name"])
+    sinks.write_folders(rows, f"{tmp_path}/own", "name")
+    names = {kind: {f for f in os.listdir(f"{tmp_path}/{kind}") if "=" in f} for kind in ("spark", "own")}
+    assert names["own"] == names["spark"] and len(names["own"]) == 10
+    assert bag(sinks.read_parquet(spark, f"{tmp_path}/own", rows.schema)) == bag(sinks.read_parquet(spark, f"{tmp_path}/spark", rows.schema))
+
+
+def test_folders_in_a_store_that_is_no_local_disk(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.folders.link./out", f"file://{tmp_path}")
+    rows = spark.range(40).selectExpr("id % 4 AS player_id", "id AS at")
+    sinks.write_partitioned(rows, "viewfs://folders/out/copy", "player_id", "at")
+    assert bag(sinks.read_parquet(spark, "viewfs://folders/out/copy", rows.schema)) == bag(rows)
+
+
+def test_rows_are_cut_at_values_and_full_files():
+    batches = [pa.record_batch({"by": by, "at": at}) for by, at in ((["a", "a", "a"], [0, 1, 2]), (["a", "a", "b", None], [3, 4, 5, 6]))]
+    cut = [(key, rows.to_pydict()["at"]) for key, rows in folders.rows_by_file(batches, limit=2)]
+    assert cut == [(("a", 0), [0, 1]), (("a", 1), [2]), (("a", 1), [3]), (("a", 2), [4]), (("b", 0), [5]), ((None, 0), [6])]
+
+
 def test_listing_many_folders_gives_the_setting_back(spark):
     before = spark.conf.get(sinks._LISTING)
     with pytest.raises(KeyError), sinks.listing_many_folders(spark):
