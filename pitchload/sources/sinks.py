@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -208,7 +208,12 @@ def cluster_by_time(df: DataFrame, by: str, time_col: str, partitions: int | Non
     """
     ordered = [F.col(by).asc_nulls_first(), F.col(time_col).asc_nulls_first()]
     spread = df.repartitionByRange(partitions, *ordered) if partitions else df.repartitionByRange(*ordered)
-    return spread.sortWithinPartitions(*ordered)
+    return spread.sortWithinPartitions(*ordered, ties(df))
+
+
+def ties(df: DataFrame) -> Column:
+    """Orders rows of the same time, so that a task that runs again cuts its rows into the same files."""
+    return F.xxhash64(*df.columns)
 
 
 def write_tasks(df: DataFrame, by: str, rows_per_task: int) -> int:
