@@ -247,5 +247,5 @@ def compact_files(df: DataFrame, target: str, by: str, time_col: str, rows_per_f
         cut = counted.withColumn("slice", F.floor(F.col("row_in_group") * files / F.col("rows_in_group")))
         rows = df.join(sizes, large, "left_anti").withColumn("slice", F.lit(0).cast("long")).unionByName(cut.select(*df.columns, "slice"))
     tasks = write_tasks(df, by, max(ROWS_PER_TASK, rows_per_file))
-    whole = rows.repartition(tasks, by, "slice").sortWithinPartitions(by, "slice", time_col).drop("slice")
-    write_parquet(whole, target, [by], rows_per_file)
+    whole = rows.repartition(tasks, by, "slice").sortWithinPartitions(by, "slice", time_col, ties(df)).drop("slice")
+    write_folders(whole, target, by, rows_per_file)

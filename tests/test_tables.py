@@ -96,8 +96,9 @@ def test_many_small_folders_are_written_by_several_tasks(spark, tmp_path):
 def test_player_folders_hold_nothing_but_their_file(spark, tmp_path):
     rows = spark.range(60).selectExpr("id % 20 AS player_id", "id AS at")
     sinks.write_partitioned(rows, f"{tmp_path}/copy", "player_id", "at", partitions=1)
-    # files beside them cost as much time as they do
-    assert [len(os.listdir(f)) for f in glob.glob(f"{tmp_path}/copy/player_id=*")] == [1] * 20
+    sinks.compact_files(rows, f"{tmp_path}/compact", "player_id", "at", rows_per_file=10)
+    for name in ("copy", "compact"):  # files beside them cost as much time as they do
+        assert [len(os.listdir(f)) for f in glob.glob(f"{tmp_path}/{name}/player_id=*")] == [1] * 20
 
 
 def test_folders_have_the_names_that_spark_gives(spark, tmp_path):
