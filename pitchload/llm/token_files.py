@@ -17,6 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,15 +26,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchload.llm.storage import file_system, fresh_folder, one_task_each, stored, table
+from pitchload.llm.text import blocks, bytes_of
+from pitchload.llm.token_counts import byte_letters
 
 NULL_ID = -2**63
-#: So many words keep their ids in a Python worker, then it starts anew.
+#: So many words keep their ids in a Python worker, then only those of the last texts do.
 REMEMBERED, REMEMBERED_BYTES = 700_000, 64
+#: Texts of about so many bytes are encoded together.
+BLOCK_BYTES = 16_000_000
+#: Characters beyond ASCII that no normalization changes except to lower case, whatever stands beside them in a word of such characters.
+LATIN = "¡«»¿ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PART = pa.schema({"part": pa.int32(), "path": pa.string(), "width": pa.int32(), "documents": pa.int64(), "tokens": pa.int64()})
 
 
 def piece_pattern(definition: dict) -> regex.Pattern | None:
-    """How a tokenizer cuts lower-case ASCII words into pieces that its model takes as they
-    are. None if its definition has other steps than those known to leave such words alone."""
+    """How a tokenizer cuts lower-case Latin words into the pieces that its model takes, byte by
+    byte. None if its definition has other steps than those known to leave such words alone."""
     normalizers = (definition.get("normalizer") or {}).get("normalizers", [])
     steps = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
     plain = [x["type"] for x in normalizers if x.get("pattern") != {"Regex": r"\s+"}] == ["NFC", "Lowercase"]
@@ -44,7 +53,7 @@ def piece_pattern(definition: dict) -> regex.Pattern | None:
 class WordEncoder:
     """Ids of texts under a tokenizer that drops white space, so that each word has the
     same ids wherever it stands. Words repeat a lot and are encoded once, and so are the
-    pieces of ASCII words; all other words go through the whole tokenizer."""
+    pieces of Latin words; all other words go through the whole tokenizer."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,12 +63,14 @@ class WordEncoder:
         parsed = json.loads(definition)
         self.pieces, self.pattern = {}, piece_pattern(parsed)
         special = {token["content"][0] for token in parsed["added_tokens"]}  # such a word may hold a special string
-        self.simple = re.compile("[" + "".join(re.escape(chr(c)) for c in range(33, 127) if chr(c) not in special) + "]+")
+        self.simple = re.compile("[" + "".join(re.escape(c) for c in [*map(chr, range(33, 127)), *LATIN] if c not in special) + "]*")
+        letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.letters = str.maketrans({c: "".join(letters[b] for b in c.encode()) for c in LATIN})
 
     def piece_ids(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            ids = self.pieces[piece] = np.array([token.id for token in self.tokenizer.model.tokenize(piece)], self.dtype).tobytes()
+            ids = self.pieces[piece] = np.array([token.id for token in self.tokenizer.model.tokenize(piece.translate(self.letters))], self.dtype).tobytes()
         return ids
 
     def new_ids(self, words: list[str]) -> list[bytes]:
@@ -71,17 +82,25 @@ class WordEncoder:
         return [b"".join(map(self.piece_ids, self.pattern.findall(w.lower()))) if x else np.array(next(others).ids, self.dtype).tobytes()
                 for w, x in zip(words, simple)]
 
-    def encode(self, text: str) -> bytes:
-        words = text.encode().split()
+    def word_ids(self, words: list[bytes]) -> list[bytes]:
+        """Ids of different words."""
         found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = list({word for word, ids in zip(words, found) if ids is None})
-            ids = dict(zip(new, self.new_ids([w.decode() for w in new])))
-            found = [ids[word] if known is None else known for word, known in zip(words, found)]
-            self.known.update((word, x) for word, x in ids.items() if len(word) <= REMEMBERED_BYTES)
-        return b"".join(found)
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self.new_ids([words[i].decode() for i in new])):
+            found[i] = ids
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, range(len(words))
+        self.known.update((words[i], found[i]) for i in new if len(words[i]) <= REMEMBERED_BYTES)
+        return found
+
+    def encode(self, texts: pa.Array) -> list[memoryview]:
+        """Ids of each text. Every different word of the texts is looked up once."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        different = pa.array(self.word_ids(words.dictionary.cast(pa.large_binary()).to_pylist()), pa.large_binary())
+        data, ends = bytes_of(different.take(words.indices))
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        return [data.data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(maxsize=2)
@@ -104,30 +123,31 @@ def write_token_files(df: DataFrame, tokenizer: str, end_id: int, folder: str, i
     with open(tokenizer, encoding="utf-8") as file:
         definition = df.sparkSession.sparkContext.broadcast(file.read())
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, documents, offsets = encoder(definition.value), [], [0]
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, documents, sizes = encoder(definition.value), [], []
         end = np.array([end_id], own.dtype).tobytes()
         system, place = file_system(folder)
         system.create_dir(place)
         name = f"part-{TaskContext.get().partitionId():06}-{uuid.uuid4().hex[:8]}"
         with system.open_output_stream(f"{place}/{name}.bin") as out:
             for batch in batches:
-                documents.append(batch["id"].to_numpy(np.int64))
-                for text in batch["text"]:
-                    ids = own.encode(text) + end
-                    offsets.append(offsets[-1] + len(ids) // own.dtype.itemsize)
-                    out.write(ids)
-        for ending, values in (("idx", np.array(offsets)), ("doc", np.concatenate([*documents, np.zeros(0, np.int64)]))):
+                documents.append(batch["id"].to_numpy())
+                for first, last in blocks(bytes_of(batch["text"])[1], BLOCK_BYTES):
+                    found = own.encode(batch["text"].slice(first, last - first))
+                    sizes.extend(len(ids) // own.dtype.itemsize + 1 for ids in found)
+                    out.write(end.join([*found, b""]))
+        offsets = np.cumsum([0, *sizes])
+        for ending, values in (("idx", offsets), ("doc", np.concatenate([*documents, np.zeros(0, np.int64)]))):
             with system.open_output_stream(f"{place}/{name}.{ending}") as out:
                 out.write(values.astype("<i8").tobytes())
-        if len(offsets) > 1:
-            yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "path": [f"{folder}/{name}"], "width": [own.dtype.itemsize],
-                                "documents": [len(offsets) - 1], "tokens": [offsets[-1]]})
+        if sizes:
+            yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "path": f"{folder}/{name}", "width": own.dtype.itemsize,
+                                               "documents": len(sizes), "tokens": int(offsets[-1])}], PART)
 
     rows = (df.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NULL_ID)).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
             .withColumn("last", F.col("id") == NULL_ID))
     ordered = rows.repartitionByRange("last", "id").sortWithinPartitions("last", "id", "text")
-    parts = stored(ordered.mapInPandas(write, "part int, path string, width int, documents long, tokens long"), "token-parts")
+    parts = stored(ordered.mapInArrow(write, "part int, path string, width int, documents long, tokens long"), "token-parts")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file, not for each document
     return parts.withColumn("first_token", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 

@@ -9,6 +9,7 @@ import zlib
 from base64 import b32encode
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -54,6 +55,23 @@ def test_token_files_hold_what_the_library_gives(spark, tmp_path):
     assert one.ids_crc32 == zlib.crc32(found[[r.doc_id for r in found].index(5)].ids)
 
 
+def test_only_unusual_words_go_through_the_whole_tokenizer():
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.model, self.words = tokenizer, tokenizer.model, []
+
+        def encode_batch_fast(self, words, **options):
+            self.words += words
+            return self.tokenizer.encode_batch_fast(words, **options)
+
+    own = token_files.WordEncoder(library("word_bpe_49k.json").to_str())
+    own.tokenizer = watched = Watched(own.tokenizer)
+    texts = ["¿Qué? l'Été «ÿß»", "", " ΑΣ Été,Æon ", "ΑΣ 日本 e\u0301 été"]
+    found = own.encode(pa.array(["left out", *texts]).slice(1))
+    assert [np.frombuffer(ids, own.dtype).tolist() for ids in found] == [watched.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sorted(watched.words) == sorted(["ΑΣ", "日本", "e\u0301"])
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(5, "http://a/\r\nx: y", "same"), (2, None, "same"), (9, "u", None), (8, "u", ""), (7, "ü", "é" * 70_000), (None, "u", "same"), (2, "u", "same"), (None, "u", "alone")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
